@@ -1,0 +1,23 @@
+"""Size checks that decide when a join side may be broadcast.
+
+A side is broadcast only after counting its rows against a limit; beyond the
+limit the join falls back to a shuffle join, where adaptive execution can
+still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow lookup side (a key and one or two values) that fit a broadcast comfortably.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count runs one job over ``df``; callers pass the narrowest projection.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
