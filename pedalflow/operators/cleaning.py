@@ -112,14 +112,19 @@ def weather_contract(params: WeatherParams = WeatherParams()):
     return WEATHER_CONTRACT.with_columns(params.columns)
 
 
-def clean_weather(df: DataFrame, params: WeatherParams = WeatherParams()) -> DataFrame:
-    """Readings passing every weather rule as ``(name, datetime, temp)`` with parsed times."""
-    require_contract(df, weather_contract(params))
+def clean_weather(df: DataFrame, params: WeatherParams = WeatherParams(), carry: Sequence[str] = ()) -> DataFrame:
+    """Readings passing every weather rule as ``(name, datetime, temp)`` with parsed times.
+
+    Columns named in ``carry`` (such as a row position) are left out of the
+    contract check and passed through after the three weather columns.
+    """
+    checked = df.drop(*carry)
+    require_contract(checked, weather_contract(params))
     df = conform(df, weather_contract(params))
     pattern = strftime_to_spark(params.expected_date_time_format)
     types = {f.name: f.dataType for f in df.schema.fields}
-    return keep_valid(df, weather_rules(df, params)).select(
-        "name", as_wall_clock("datetime", types["datetime"], pattern).alias("datetime"), "temp")
+    return keep_valid(df, weather_rules(checked, params)).select(
+        "name", as_wall_clock("datetime", types["datetime"], pattern).alias("datetime"), "temp", *carry)
 
 
 def rejected_weather(df: DataFrame, params: WeatherParams = WeatherParams()) -> DataFrame:
