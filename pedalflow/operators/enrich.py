@@ -12,7 +12,7 @@ rows, and a trip with no reading for an hour disappears.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.schemas import TRIP_COLUMNS
@@ -20,6 +20,19 @@ from ..functions.timefmt import hour_start
 from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
+# Temperatures are averaged as decimals so that ties round half away from zero on the exact mean.
+_EXACT = "decimal(20,6)"
+
+
+def mean_rounded(*cols: str | Column) -> Column:
+    """Mean of the columns, computed exactly as decimals and rounded to two places, as a double."""
+    total = None
+    for c in cols:
+        term = F.col(c).cast(_EXACT) if isinstance(c, str) else c.cast(_EXACT)
+        total = term if total is None else total + term
+    return F.round(total / F.lit(len(cols)), 2).cast("double")
+
+
 def weather_by_hour(weather: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Readings narrowed to ``(_hour, _temp)``, broadcast when small enough."""
     narrow = weather.select(hour_start("datetime").alias("_hour"), F.col("temp").alias("_temp"))
@@ -58,7 +71,7 @@ def trips_with_weather(trips: DataFrame, weather: DataFrame,
     out = _lookup(out, lookup, "ended_at", "end_temp")
     return out.select(
         *TRIP_COLUMNS, "start_temp", "end_temp",
-        F.round((F.col("start_temp") + F.col("end_temp")) / 2, 2).alias("avg_temp"))
+        mean_rounded("start_temp", "end_temp").alias("avg_temp"))
 
 
 # --- weather shape ------------------------------------------------------------
@@ -66,7 +79,7 @@ def trips_with_weather(trips: DataFrame, weather: DataFrame,
 def weather_one_per_hour(weather: DataFrame) -> DataFrame:
     """One reading per city and hour: the mean of its readings, rounded to two decimals."""
     return (weather.groupBy("name", hour_start("datetime").alias("hour"))
-            .agg(F.round(F.avg("temp"), 2).alias("temp")))
+            .agg(F.round(F.avg(F.col("temp").cast(_EXACT)), 2).cast("double").alias("temp")))
 
 
 def weather_duplicate_hours(weather: DataFrame) -> DataFrame:
