@@ -49,7 +49,7 @@ def null_profile(df: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
-def approx_distinct(raw: DataFrame, clean: DataFrame, column: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct(raw: DataFrame, clean: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct values of ``column`` in the raw and the clean table (HyperLogLog++)."""
     raw_n = raw.agg(F.approx_count_distinct(column, rsd).alias("distinct_ids")).select(
         F.lit("raw").alias("scope"), "distinct_ids")
