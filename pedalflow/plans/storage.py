@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from importlib import resources
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import Rule
@@ -16,7 +16,8 @@ from ..operators import cleaning, enrich
 from ..operators.contracts import Contract, conform, require_contract
 from ..session import fresh_dir
 from ..sources import exports, sinks
-from ..sources.tables import read_table, read_table_in_order, register_views, save, save_and_reload
+from ..sources.tables import (read_table, read_table_in_order, register_views, save, save_and_reload,
+                              with_position, with_split_location)
 from .quality import clean_trips_frame, clean_weather_frame, raw_trips, raw_weather
 
 
@@ -145,9 +146,8 @@ def upsert_enriched_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 def weather_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Clean weather split in table order; the later half's last reading per city and time wins."""
-    clean = cleaning.clean_weather(read_table_in_order(spark, tables, "weather_hourly"), carry=["_order"])
-    # position among the clean readings; weather holds one row per city and hour, so this stays small
-    clean = clean.withColumn("_pos", F.row_number().over(Window.orderBy("_order")) - 1).drop("_order")
+    located = with_split_location(read_table(spark, tables, "weather_hourly"))
+    clean = with_position(cleaning.clean_weather(located, carry=["_file", "_block"]), "_pos")
     n = clean.count()
     keys = ["name", "datetime"]
     target = sinks.last_per_key(clean.where(F.col("_pos") < n // 2), keys, "_pos")

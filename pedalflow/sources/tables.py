@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SAVE_MODES = ("error", "errorifexists", "append", "overwrite", "ignore")
@@ -25,28 +25,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_table_in_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with ``_order``: its row position in file order (files by path, then row).
+    """Read a table with ``_order``: its row position in file order (files by path, then row)."""
+    return with_table_order(spark.read.parquet(table_path(folder, name)))
 
-    Row positions come from the Parquet reader's per-file row index and a
-    prefix sum of per-file row counts, so no task has to see the whole table.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    return with_table_order(df)
+
+def with_split_location(df: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_block`` (the input split a row was read from) to a direct file scan."""
+    return df.select("*", F.col("_metadata.file_path").alias("_file"),
+                     F.col("_metadata.file_block_start").alias("_block"))
 
 
 def with_table_order(df: DataFrame) -> DataFrame:
-    cols = df.columns
-    located = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                        F.col("_metadata.row_index").alias("_row"))
-    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    from pyspark.sql import Window
-    offsets = per_file.select(
-        "_file",
-        (F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    offsets = offsets.fillna(0, subset=["_offset"])
-    return (located.join(F.broadcast(offsets), "_file")
-            .select(*cols, (F.col("_offset") + F.col("_row")).alias("_order")))
+    """Add ``_order``, the 0-based position of each row in table order, to a direct file scan."""
+    return with_position(with_split_location(df))
+
+
+def with_position(located: DataFrame, column: str = "_order") -> DataFrame:
+    """Number the rows of ``located`` (which carries ``_file`` and ``_block``) in table order.
+
+    Rows may have been filtered since the scan; positions count the remaining
+    rows only. Each input split counts its rows, a prefix sum over the splits
+    ordered by file and offset gives each split's first position, and a row's
+    place inside its split comes from ``monotonically_increasing_id``, which
+    grows by one per row within a partition. No task sees more than its own
+    split plus the small table of per-split counts.
+    """
+    cols = [c for c in located.columns if c not in ("_file", "_block")]
+    tagged = located.withColumn("_id", F.monotonically_increasing_id())
+    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_block", "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    from ..operators.sizing import broadcast_if_small
+    return (tagged.join(broadcast_if_small(splits), ["_file", "_block"])
+            .select(*cols, (F.col("_offset") + F.col("_id") - F.col("_first")).alias(column)))
 
 
 def save(df: DataFrame, path: str, mode: str = "error", partition_by: list[str] | None = None,

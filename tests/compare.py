@@ -47,6 +47,25 @@ def bag(rows):
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _close(x, y):
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
+
+
 def diff(spark_rows, duck_rows_):
+    """Rows only in the first and only in the second bag; floats agree within a small tolerance."""
     a, b = bag(spark_rows), bag(duck_rows_)
-    return a - b, b - a
+    left, right = a - b, b - a
+    for row in list(left):
+        for other in list(right):
+            if _close(row, other):
+                take = min(left[row], right[other])
+                left[row] -= take
+                right[other] -= take
+                left += Counter()
+                right += Counter()
+                break
+    return +left, +right

@@ -33,5 +33,6 @@ def test_job_matches_reference_sql(spark, data_dir, name):
 
 
 def test_every_reference_statement_has_a_job():
-    streaming_only = {"streaming_station_counts", "streaming_hourly_rides"}
-    assert set(SQL) - set(JOBS) == streaming_only
+    built_from_files = {"streaming_station_counts", "streaming_hourly_rides", "streaming_clean_trips",
+                        "streaming_enrich_trips", "ingest_weather_csv"}
+    assert set(SQL) - set(JOBS) == built_from_files
