@@ -1,20 +1,27 @@
 """Station importance in the trip-flow graph by a damped random walk (PageRank).
 
-Edges are trip counts between stations, aggregated from the trips once and
-checkpointed. Each iteration joins the current scores (one row per station,
-broadcast after a size check) to the edges, sums contributions per target
-station and spreads the mass of stations without out-edges evenly. Scores
-are checkpointed every few iterations to cut the lineage, and iteration
-stops when the largest relative change is below the tolerance.
+Edges are trip counts between stations, aggregated from the trips once,
+hash-partitioned by source station and checkpointed. Stations without
+out-edges jump uniformly, which is the same as the teleport; in that case
+the scores are the normalised solution x / sum(x) of
+
+    x = (1 - d) / n + d * P' x
+
+where P' drops the rows of stations without out-edges, so no iteration needs
+a global sum. Each step joins the edges to the current values (one row per
+station; stations without in-edges stand at (1 - d) / n) and sums per
+target. The edges stay in place, partitioned by source; only the station
+values and the partially summed contributions move. A chunk of steps runs
+as one job; values are checkpointed after each chunk, and iteration stops
+when the largest relative change over a chunk is below the tolerance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_context_checkpoint
-from .sizing import DEFAULT_BROADCAST_ROWS
 
 
 def flow_edges(trips: DataFrame) -> DataFrame:
@@ -23,53 +30,42 @@ def flow_edges(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def station_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
-                      max_iterations: int = 500, check_every: int = 20) -> DataFrame:
-    """``(station_id, score)`` with scores summing to 1.
-
-    Each step is one broadcast join and one aggregation. Stations without
-    out-edges get one extra edge to a ``NULL`` target; the mass arriving
-    there is spread evenly over all stations. Every station also adds a
-    zero row, so stations without in-edges keep a score.
-    """
+def station_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
+                      max_iterations: int = 1000, check_every: int = 5) -> DataFrame:
+    """``(station_id, score)`` with scores summing to 1."""
     spark = trips.sparkSession
     ensure_context_checkpoint(spark)
     edges = flow_edges(trips)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    edges = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-    nodes = (edges.select(F.col("src").alias("station_id"), F.lit(True).alias("_has_out"))
-             .union(edges.select(F.col("dst").alias("station_id"), F.lit(False).alias("_has_out")))
-             .groupBy("station_id").agg(F.max("_has_out").alias("_has_out")).checkpoint())
-    sinks = nodes.where(~F.col("_has_out")).select(
-        F.col("station_id").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p"))
-    edges = edges.unionByName(sinks).checkpoint()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = (edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+             .repartition(partitions, "src").checkpoint())
+    nodes = (edges.select(F.col("src").alias("station_id")).union(edges.select(F.col("dst").alias("station_id")))
+             .distinct().checkpoint())
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "station_id string, score double")
     base = (1.0 - damping) / n
-    small = n <= DEFAULT_BROADCAST_ROWS
-    everyone = Window.partitionBy()  # over at most n + 1 aggregated rows
-    zeros = nodes.select("station_id", F.lit(0.0).alias("_in"))
-    ranks = nodes.select("station_id", F.lit(1.0 / n).alias("score"))
 
-    def step(r: DataFrame) -> DataFrame:
-        side = r.select(F.col("station_id").alias("src"), "score")
-        moved = (edges.join(F.broadcast(side) if small else side, "src")
-                 .select(F.col("dst").alias("station_id"), (F.col("score") * F.col("p")).alias("_in")))
-        summed = moved.unionByName(zeros).groupBy("station_id").agg(F.sum("_in").alias("_in"))
-        spread = F.coalesce(F.sum(F.when(F.col("station_id").isNull(), F.col("_in"))).over(everyone), F.lit(0.0))
-        return (summed.select("station_id", (F.lit(base) + F.lit(damping) * (F.col("_in") + spread / n))
-                              .alias("score")).where(F.col("station_id").isNotNull()))
+    def step(x: DataFrame) -> DataFrame:
+        side = x.select(F.col("station_id").alias("src"), F.col("x").alias("_x")).hint("shuffle_hash")
+        joined = edges.join(side, "src", "left")
+        return (joined.groupBy(F.col("dst").alias("station_id"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.coalesce("_x", F.lit(base))))
+                     .alias("x")))
 
+    x = edges.select(F.col("dst").alias("station_id")).distinct().select("station_id", F.lit(base).alias("x"))
     done = 0
     while done < max_iterations:
-        previous = ranks
+        previous = x
         for _ in range(check_every):
-            ranks = step(ranks)
-        ranks = ranks.checkpoint()
+            x = step(x)
+        x = x.checkpoint()
         done += check_every
-        change = (ranks.join(previous.select("station_id", F.col("score").alias("_old")), "station_id")
-                  .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("d")).first()["d"])
+        change = (x.join(previous.withColumnRenamed("x", "_old"), "station_id")
+                  .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x")).alias("d")).first()["d"])
         if change is not None and change < tolerance:
             break
-    return ranks
+    values = nodes.join(x, "station_id", "left").select("station_id", F.coalesce("x", F.lit(base)).alias("x"))
+    total = values.agg(F.sum("x")).first()[0]
+    return values.select("station_id", (F.col("x") / F.lit(total)).alias("score"))
