@@ -21,7 +21,8 @@ from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 # Temperatures are averaged as decimals so that ties round half away from zero on the exact mean.
-_EXACT = "decimal(20,6)"
+# Twelve digits keep the arithmetic in fixed-width longs rather than arbitrary-precision decimals.
+_EXACT = "decimal(12,6)"
 
 
 def mean_rounded(*cols: str | Column) -> Column:
@@ -40,9 +41,11 @@ def weather_by_hour(weather: DataFrame, max_broadcast_rows: int = DEFAULT_BROADC
 
 
 def _lookup(trips: DataFrame, lookup: DataFrame, time_col: str, out_col: str) -> DataFrame:
-    key = f"_{time_col}_hour"
-    side = lookup.select(F.col("_hour").alias(key), F.col("_temp").alias(out_col))
-    return trips.withColumn(key, hour_start(time_col)).join(side, key, "inner").drop(key)
+    """Join on the hour of ``time_col``; the same ``lookup`` plan serves both ends, so its broadcast is reused."""
+    key, name = f"_{time_col}_hour", f"_w_{out_col}"
+    keyed = trips.withColumn(key, hour_start(time_col))
+    joined = keyed.join(lookup.alias(name), F.col(key) == F.col(f"{name}._hour"), "inner")
+    return joined.select(*[F.col(c) for c in keyed.columns], F.col(f"{name}._temp").alias(out_col)).drop(key)
 
 
 def join_start_hour(trips: DataFrame, weather: DataFrame,

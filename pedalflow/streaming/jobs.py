@@ -37,11 +37,8 @@ def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 def _ingest_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = exports.lines_with_numbers(batch)
-        rows = exports.trip_rows(lines, keep_file=True).drop("line_no")
-        (rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}"))
-        del spark
+        rows = exports.trip_rows(exports.lines_with_numbers(batch), keep_file=True).drop("line_no")
+        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
     return write
 
 
