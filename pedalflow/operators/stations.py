@@ -122,3 +122,40 @@ def duration_by_type(trips: DataFrame) -> DataFrame:
     )
     return stats.select("bike_type", "user_type", "rides", "min_seconds", "max_seconds", "mean_seconds",
                         ((F.col("_lo") + F.col("_hi")) / 2).alias("median_seconds"))
+
+
+def hourly_profile(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per station and hour of day, from one pass over the trips."""
+    moves = F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.hour("started_at").alias("hour"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.hour("ended_at").alias("hour"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    )
+    return (trips.select(F.inline(moves)).groupBy("station_id", "hour")
+            .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals")))
+
+
+# Mean Earth radius in kilometres.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def great_circle_km(lat1, lng1, lat2, lng2):
+    """Haversine distance in kilometres between two positions given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = F.radians(lat2 - lat1), F.radians(lng2 - lng1)
+    h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def speed_outliers(trips: DataFrame, max_kmh: float = 40.0) -> DataFrame:
+    """Trips whose straight-line speed between their endpoints is above ``max_kmh``.
+
+    Such trips passed the range checks but carry a wrong position or time.
+    """
+    km = great_circle_km(F.col("start_lat"), F.col("start_lng"), F.col("end_lat"), F.col("end_lng"))
+    minutes = micros_between("started_at", "ended_at") / 6e7
+    out = trips.select("ride_id", "started_at", "start_station_id", "end_station_id",
+                       km.alias("distance_km"), minutes.alias("minutes"))
+    speed = F.col("distance_km") / (F.col("minutes") / 60)
+    return out.withColumn("speed_kmh", speed).where((F.col("minutes") > 0) & (F.col("speed_kmh") > max_kmh))

@@ -46,3 +46,13 @@ def ride_duration_by_type(spark: SparkSession, tables: str) -> DataFrame:
 
 def station_flow_rank(spark: SparkSession, tables: str) -> DataFrame:
     return graph.station_flow_rank(clean_trips_frame(spark, tables))
+
+
+def station_hourly_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Departures and arrivals per station and hour of day, for rebalancing plans."""
+    return stations.hourly_profile(clean_trips_frame(spark, tables))
+
+
+def trip_speed_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean trips faster than 40 km/h in a straight line: positions or times that cannot be right."""
+    return stations.speed_outliers(clean_trips_frame(spark, tables))
