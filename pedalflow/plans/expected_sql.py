@@ -1,8 +1,9 @@
-"""Reference SQL (DuckDB dialect) stating what each deterministic job returns.
+"""Expected results of the deterministic jobs, stated as SQL (DuckDB dialect).
 
 These statements run over the raw tables registered as views under their
 names (``rides``, ``weather_hourly``, ``ride_csv_lines``, ``param_sets``)
-and serve as an independent check of the Spark jobs. They are written for
+and serve as an independent check of the Spark jobs. Each constant is named
+after the job whose result it states. They are written for
 clarity, not speed.
 """
 
@@ -91,180 +92,175 @@ def _violations(dataset: str, table: str, rules: dict[str, str]) -> str:
     return rows
 
 
-SQL = {
-    "clean_trips": CLEAN_TRIPS,
-    "clean_weather": CLEAN_WEATHER,
-    "drop_incomplete": _keep(TRIP_RULES_SQL["complete"]),
-    "valid_ride_id_length": _keep(TRIP_RULES_SQL["ride_id_length"]),
-    "valid_ride_id_chars": _keep(TRIP_RULES_SQL["ride_id_chars"]),
-    "valid_bike_type": _keep(TRIP_RULES_SQL["bike_type"]),
-    "valid_trip_order": _keep(TRIP_RULES_SQL["trip_order"]),
-    "valid_trip_timestamps": _keep("started_at IS NOT NULL AND ended_at IS NOT NULL"),
-    "valid_station_names": _keep(TRIP_RULES_SQL["station_names"]),
-    "valid_station_ids": _keep(TRIP_RULES_SQL["station_ids"]),
-    "valid_coordinates": _keep(TRIP_RULES_SQL["coordinates"]),
-    "valid_coordinates_legacy": _keep(LEGACY_COORDINATES_SQL),
-    "valid_user_type": _keep(TRIP_RULES_SQL["user_type"]),
-    "valid_city": _keep_weather(WEATHER_RULES_SQL["city"]),
-    "valid_temperature": _keep_weather(WEATHER_RULES_SQL["temperature"]),
-    "valid_weather_timestamp": _keep_weather(WEATHER_RULES_SQL["timestamp"]),
-    "rejected_trips": (f"SELECT {TRIP_COLS}, {_reasons(TRIP_RULES_SQL)} AS reasons FROM rides "
-                       f"WHERE NOT ({ALL_TRIP_RULES})"),
-    "quarantine_trips": (f"SELECT {TRIP_COLS}, {_reasons(TRIP_RULES_SQL)} AS reasons FROM rides "
-                         f"WHERE NOT ({ALL_TRIP_RULES})"),
-    "rejected_weather": (f"SELECT name, datetime, temp, {_reasons(WEATHER_RULES_SQL)} AS reasons "
-                         f"FROM weather_hourly WHERE NOT ({ALL_WEATHER_RULES})"),
-    "rule_violation_counts": (_violations("trips", "rides", TRIP_RULES_SQL) + " UNION ALL "
-                              + _violations("weather", "weather_hourly", WEATHER_RULES_SQL)),
-    "distinct_rides": "SELECT DISTINCT * FROM rides",
-    "duplicate_ride_ids": ("SELECT ride_id, sum(n) AS rows, count(*) AS versions FROM "
+DROP_INCOMPLETE = (_keep(TRIP_RULES_SQL["complete"]))
+VALID_RIDE_ID_LENGTH = (_keep(TRIP_RULES_SQL["ride_id_length"]))
+VALID_RIDE_ID_CHARS = (_keep(TRIP_RULES_SQL["ride_id_chars"]))
+VALID_BIKE_TYPE = (_keep(TRIP_RULES_SQL["bike_type"]))
+VALID_TRIP_ORDER = (_keep(TRIP_RULES_SQL["trip_order"]))
+VALID_TRIP_TIMESTAMPS = (_keep("started_at IS NOT NULL AND ended_at IS NOT NULL"))
+VALID_STATION_NAMES = (_keep(TRIP_RULES_SQL["station_names"]))
+VALID_STATION_IDS = (_keep(TRIP_RULES_SQL["station_ids"]))
+VALID_COORDINATES = (_keep(TRIP_RULES_SQL["coordinates"]))
+VALID_COORDINATES_LEGACY = (_keep(LEGACY_COORDINATES_SQL))
+VALID_USER_TYPE = (_keep(TRIP_RULES_SQL["user_type"]))
+VALID_CITY = (_keep_weather(WEATHER_RULES_SQL["city"]))
+VALID_TEMPERATURE = (_keep_weather(WEATHER_RULES_SQL["temperature"]))
+VALID_WEATHER_TIMESTAMP = (_keep_weather(WEATHER_RULES_SQL["timestamp"]))
+REJECTED_TRIPS = (f"SELECT {TRIP_COLS}, {_reasons(TRIP_RULES_SQL)} AS reasons FROM rides "
+                       f"WHERE NOT ({ALL_TRIP_RULES})")
+QUARANTINE_TRIPS = (f"SELECT {TRIP_COLS}, {_reasons(TRIP_RULES_SQL)} AS reasons FROM rides "
+                         f"WHERE NOT ({ALL_TRIP_RULES})")
+REJECTED_WEATHER = (f"SELECT name, datetime, temp, {_reasons(WEATHER_RULES_SQL)} AS reasons "
+                         f"FROM weather_hourly WHERE NOT ({ALL_WEATHER_RULES})")
+RULE_VIOLATION_COUNTS = (_violations("trips", "rides", TRIP_RULES_SQL) + " UNION ALL "
+                              + _violations("weather", "weather_hourly", WEATHER_RULES_SQL))
+DISTINCT_RIDES = ("SELECT DISTINCT * FROM rides")
+DUPLICATE_RIDE_IDS = ("SELECT ride_id, sum(n) AS rows, count(*) AS versions FROM "
                            f"(SELECT {TRIP_COLS}, count(*) AS n FROM rides GROUP BY ALL) "
-                           "GROUP BY ride_id HAVING sum(n) > 1"),
-    "trips_with_weather": BASE + "SELECT * FROM enriched",
-    "etl_full_run": BASE + "SELECT * FROM enriched",
-    "sql_transform": BASE + "SELECT * FROM enriched",
-    "join_start_hour": BASE + ("SELECT t.*, w.temp AS start_temp FROM clean_trips t JOIN clean_weather w "
-                               "ON date_trunc('hour', t.started_at) = date_trunc('hour', w.datetime)"),
-    "join_end_hour": BASE + ("SELECT t.*, w.temp AS end_temp FROM clean_trips t JOIN clean_weather w "
-                             "ON date_trunc('hour', t.ended_at) = date_trunc('hour', w.datetime)"),
-    "rides_by_day": BASE + ("SELECT CAST(day(started_at) AS INTEGER) AS day, count(ride_id) AS num_rides "
-                            "FROM enriched GROUP BY 1 ORDER BY 1"),
-    "rides_by_hour": BASE + ("SELECT CAST(hour(started_at) AS INTEGER) AS hour, count(ride_id) AS num_rides "
-                             "FROM enriched GROUP BY 1 ORDER BY 1"),
-    "rides_by_weekday": BASE + ("SELECT strftime(started_at, '%a') AS day_of_week, count(ride_id) AS num_rides "
-                                "FROM enriched GROUP BY 1 ORDER BY 1"),
-    "rides_by_month": BASE + ("SELECT strftime(started_at, '%Y-%m') AS month, count(ride_id) AS num_rides "
-                              "FROM enriched GROUP BY 1 ORDER BY 1"),
-    "weekday_hour_matrix": BASE + ("SELECT strftime(started_at, '%a') AS day_of_week, "
+                           "GROUP BY ride_id HAVING sum(n) > 1")
+TRIPS_WITH_WEATHER = (BASE + "SELECT * FROM enriched")
+ETL_FULL_RUN = (BASE + "SELECT * FROM enriched")
+SQL_TRANSFORM = (BASE + "SELECT * FROM enriched")
+JOIN_START_HOUR = (BASE + ("SELECT t.*, w.temp AS start_temp FROM clean_trips t JOIN clean_weather w "
+                               "ON date_trunc('hour', t.started_at) = date_trunc('hour', w.datetime)"))
+JOIN_END_HOUR = (BASE + ("SELECT t.*, w.temp AS end_temp FROM clean_trips t JOIN clean_weather w "
+                             "ON date_trunc('hour', t.ended_at) = date_trunc('hour', w.datetime)"))
+RIDES_BY_DAY = (BASE + ("SELECT CAST(day(started_at) AS INTEGER) AS day, count(ride_id) AS num_rides "
+                            "FROM enriched GROUP BY 1 ORDER BY 1"))
+RIDES_BY_HOUR = (BASE + ("SELECT CAST(hour(started_at) AS INTEGER) AS hour, count(ride_id) AS num_rides "
+                             "FROM enriched GROUP BY 1 ORDER BY 1"))
+RIDES_BY_WEEKDAY = (BASE + ("SELECT strftime(started_at, '%a') AS day_of_week, count(ride_id) AS num_rides "
+                                "FROM enriched GROUP BY 1 ORDER BY 1"))
+RIDES_BY_MONTH = (BASE + ("SELECT strftime(started_at, '%Y-%m') AS month, count(ride_id) AS num_rides "
+                              "FROM enriched GROUP BY 1 ORDER BY 1"))
+WEEKDAY_HOUR_MATRIX = (BASE + ("SELECT strftime(started_at, '%a') AS day_of_week, "
                                    "CAST(hour(started_at) AS INTEGER) AS hour, count(ride_id) AS num_rides "
-                                   "FROM enriched GROUP BY 1, 2"),
-    "bike_type_share": BASE + ("SELECT rideable_type AS bike_type, count(*) / (SELECT count(*) FROM enriched) * 100 "
-                               "AS percentage FROM enriched GROUP BY 1"),
-    "user_type_share": BASE + ("SELECT member_casual AS user_type, count(*) / (SELECT count(*) FROM enriched) * 100 "
-                               "AS percentage FROM enriched GROUP BY 1"),
-    "temperature_bounds": BASE + ("SELECT CAST(min(trunc(avg_temp)) AS INTEGER) AS min, "
-                                  "CAST(max(trunc(avg_temp)) AS INTEGER) AS max FROM enriched"),
-    "rides_by_temperature": BASE + (
+                                   "FROM enriched GROUP BY 1, 2"))
+BIKE_TYPE_SHARE = (BASE + ("SELECT rideable_type AS bike_type, count(*) / (SELECT count(*) FROM enriched) * 100 "
+                               "AS percentage FROM enriched GROUP BY 1"))
+USER_TYPE_SHARE = (BASE + ("SELECT member_casual AS user_type, count(*) / (SELECT count(*) FROM enriched) * 100 "
+                               "AS percentage FROM enriched GROUP BY 1"))
+TEMPERATURE_BOUNDS = (BASE + ("SELECT CAST(min(trunc(avg_temp)) AS INTEGER) AS min, "
+                                  "CAST(max(trunc(avg_temp)) AS INTEGER) AS max FROM enriched"))
+RIDES_BY_TEMPERATURE = (BASE + (
         ", b AS (SELECT CAST(min(trunc(avg_temp)) AS INTEGER) AS lo, CAST(max(trunc(avg_temp)) AS INTEGER) AS hi "
         "FROM enriched) "
         "SELECT CASE WHEN lo = hi THEN NULL WHEN avg_temp < lo THEN 0 WHEN avg_temp >= hi THEN 10 "
         "ELSE CAST(floor(9 * (avg_temp - lo) / (hi - lo)) AS BIGINT) + 1 END AS bucket, "
         "CAST(min(trunc(avg_temp)) AS INTEGER) AS min_temp, CAST(max(trunc(avg_temp)) AS INTEGER) AS max_temp, "
-        "count(ride_id) AS num_rides FROM enriched, b GROUP BY 1 ORDER BY 1"),
-    "rides_by_temperature_and_user_type": BASE + (
+        "count(ride_id) AS num_rides FROM enriched, b GROUP BY 1 ORDER BY 1"))
+RIDES_BY_TEMPERATURE_AND_USER_TYPE = (BASE + (
         "SELECT CAST(trunc(avg_temp) AS INTEGER) AS degree, member_casual AS user_type, count(*) AS num_rides "
-        "FROM enriched GROUP BY 1, 2"),
-    "trip_endpoints": BASE + ("SELECT ride_id, 'start' AS endpoint, start_lng AS lng, start_lat AS lat FROM enriched "
-                              "UNION ALL SELECT ride_id, 'end', end_lng, end_lat FROM enriched"),
-    "endpoint_density": BASE + (
+        "FROM enriched GROUP BY 1, 2"))
+TRIP_ENDPOINTS = (BASE + ("SELECT ride_id, 'start' AS endpoint, start_lng AS lng, start_lat AS lat FROM enriched "
+                              "UNION ALL SELECT ride_id, 'end', end_lng, end_lat FROM enriched"))
+ENDPOINT_DENSITY = (BASE + (
         ", p AS (SELECT 'start' AS endpoint, start_lng AS lng, start_lat AS lat FROM enriched "
         "UNION ALL SELECT 'end', end_lng, end_lat FROM enriched) "
         "SELECT endpoint, CAST(floor(lng * 100) AS BIGINT) AS cell_x, CAST(floor(lat * 100) AS BIGINT) AS cell_y, "
-        "count(*) AS num_points FROM p GROUP BY 1, 2, 3"),
-    "enrichment_fanout": BASE + "SELECT ride_id, count(*) AS rows FROM enriched GROUP BY 1 HAVING count(*) > 1",
-    "station_departures": BASE + ("SELECT start_station_id AS station_id, count(*) AS rides FROM clean_trips "
-                                  "GROUP BY 1"),
-    "station_arrivals": BASE + "SELECT end_station_id AS station_id, count(*) AS rides FROM clean_trips GROUP BY 1",
-    "streaming_station_counts": BASE + ("SELECT start_station_id AS station_id, count(*) AS rides FROM clean_trips "
-                                        "GROUP BY 1"),
-    "station_pairs": BASE + (
+        "count(*) AS num_points FROM p GROUP BY 1, 2, 3"))
+ENRICHMENT_FANOUT = (BASE + "SELECT ride_id, count(*) AS rows FROM enriched GROUP BY 1 HAVING count(*) > 1")
+STATION_DEPARTURES = (BASE + ("SELECT start_station_id AS station_id, count(*) AS rides FROM clean_trips "
+                                  "GROUP BY 1"))
+STATION_ARRIVALS = (BASE + "SELECT end_station_id AS station_id, count(*) AS rides FROM clean_trips GROUP BY 1")
+STREAMING_STATION_COUNTS = (BASE + ("SELECT start_station_id AS station_id, count(*) AS rides FROM clean_trips "
+                                        "GROUP BY 1"))
+STATION_PAIRS = (BASE + (
         "SELECT start_station_id, end_station_id, count(*) AS rides, "
-        "avg(epoch_us(ended_at) - epoch_us(started_at)) / 60000000.0 AS mean_minutes FROM clean_trips GROUP BY 1, 2"),
-    "top_station_pairs": BASE + (
+        "avg(epoch_us(ended_at) - epoch_us(started_at)) / 60000000.0 AS mean_minutes FROM clean_trips GROUP BY 1, 2"))
+TOP_STATION_PAIRS = (BASE + (
         ", p AS (SELECT start_station_id, end_station_id, count(*) AS rides FROM clean_trips GROUP BY 1, 2) "
         "SELECT CAST(row_number() OVER (ORDER BY rides DESC, start_station_id, end_station_id) AS INTEGER) AS rank, "
-        "start_station_id, end_station_id, rides FROM p ORDER BY rank LIMIT 10"),
-    "round_trip_share": BASE + (
+        "start_station_id, end_station_id, rides FROM p ORDER BY rank LIMIT 10"))
+ROUND_TRIP_SHARE = (BASE + (
         "SELECT rideable_type AS bike_type, count(*) AS rides, "
         "count(*) FILTER (WHERE end_station_id = start_station_id) AS round_trips, "
-        "count(*) FILTER (WHERE end_station_id = start_station_id) / count(*) AS share FROM clean_trips GROUP BY 1"),
-    "member_share_by_hour": BASE + (
+        "count(*) FILTER (WHERE end_station_id = start_station_id) / count(*) AS share FROM clean_trips GROUP BY 1"))
+MEMBER_SHARE_BY_HOUR = (BASE + (
         "SELECT CAST(hour(started_at) AS INTEGER) AS hour, count(*) AS rides, "
         "count(*) FILTER (WHERE member_casual = 'member') / count(*) AS member_share FROM clean_trips "
-        "GROUP BY 1 ORDER BY 1"),
-    "station_daily_net_flow": BASE + (
+        "GROUP BY 1 ORDER BY 1"))
+STATION_DAILY_NET_FLOW = (BASE + (
         ", m AS (SELECT start_station_id AS station_id, CAST(started_at AS DATE) AS day, 1 AS dep, 0 AS arr "
         "FROM clean_trips UNION ALL SELECT end_station_id, CAST(ended_at AS DATE), 0, 1 FROM clean_trips) "
         "SELECT station_id, day, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net "
-        "FROM m GROUP BY 1, 2"),
-    "ride_duration_by_type": BASE + (
+        "FROM m GROUP BY 1, 2"))
+RIDE_DURATION_BY_TYPE = (BASE + (
         ", d AS (SELECT rideable_type AS bike_type, member_casual AS user_type, "
         "date_diff('second', started_at, ended_at) AS s FROM clean_trips) "
         "SELECT bike_type, user_type, count(*) AS rides, min(s) AS min_seconds, max(s) AS max_seconds, "
-        "avg(s) AS mean_seconds, quantile_cont(s, 0.5) AS median_seconds FROM d GROUP BY 1, 2"),
-    "station_directory": BASE + (
+        "avg(s) AS mean_seconds, quantile_cont(s, 0.5) AS median_seconds FROM d GROUP BY 1, 2"))
+STATION_DIRECTORY = (BASE + (
         ", s AS (SELECT start_station_id AS station_id, start_station_name AS name, start_lat AS lat, "
         "start_lng AS lng FROM clean_trips UNION ALL SELECT end_station_id, end_station_name, end_lat, end_lng "
         "FROM clean_trips), n AS (SELECT station_id, name, count(*) AS c FROM s GROUP BY 1, 2), "
         "best AS (SELECT station_id, arg_min(name, (-c, name)) AS name FROM n GROUP BY 1) "
         "SELECT s.station_id, best.name, count(*) AS sightings, avg(lat) AS lat, avg(lng) AS lng "
-        "FROM s JOIN best USING (station_id) GROUP BY 1, 2"),
-    "station_name_conflicts": BASE + (
+        "FROM s JOIN best USING (station_id) GROUP BY 1, 2"))
+STATION_NAME_CONFLICTS = (BASE + (
         ", s AS (SELECT start_station_id AS station_id, start_station_name AS name, started_at AS t FROM clean_trips "
         "UNION ALL SELECT end_station_id, end_station_name, ended_at FROM clean_trips), "
         "n AS (SELECT station_id, name, count(*) AS sightings, min(t) AS first_seen, max(t) AS last_seen "
         "FROM s GROUP BY 1, 2) "
-        "SELECT * FROM n WHERE station_id IN (SELECT station_id FROM n GROUP BY 1 HAVING count(*) > 1)"),
-    "weather_duplicate_hours": BASE + (
+        "SELECT * FROM n WHERE station_id IN (SELECT station_id FROM n GROUP BY 1 HAVING count(*) > 1)"))
+WEATHER_DUPLICATE_HOURS = (BASE + (
         "SELECT name, date_trunc('hour', datetime) AS hour, count(*) AS readings, count(DISTINCT temp) "
-        "AS distinct_temps FROM clean_weather GROUP BY 1, 2 HAVING count(*) > 1"),
-    "weather_one_per_hour": BASE + HOURLY_WEATHER,
-    "trips_with_weather_unique_hour": BASE + (
+        "AS distinct_temps FROM clean_weather GROUP BY 1, 2 HAVING count(*) > 1"))
+WEATHER_ONE_PER_HOUR = (BASE + HOURLY_WEATHER)
+TRIPS_WITH_WEATHER_UNIQUE_HOUR = (BASE + (
         f", hw AS ({HOURLY_WEATHER}) "
         "SELECT t.*, w1.temp AS start_temp, w2.temp AS end_temp, round((CAST(w1.temp AS DECIMAL(12, 6)) + CAST(w2.temp AS DECIMAL(12, 6))) * 0.5, 2)::DOUBLE AS avg_temp "
         "FROM clean_trips t JOIN hw w1 ON date_trunc('hour', t.started_at) = w1.hour "
-        "JOIN hw w2 ON date_trunc('hour', t.ended_at) = w2.hour"),
-    "lost_trips": BASE + (
+        "JOIN hw w2 ON date_trunc('hour', t.ended_at) = w2.hour"))
+LOST_TRIPS = (BASE + (
         ", h AS (SELECT DISTINCT date_trunc('hour', datetime) AS hour FROM clean_weather), "
         "f AS (SELECT t.*, date_trunc('hour', started_at) IN (SELECT hour FROM h) AS has_s, "
         "date_trunc('hour', ended_at) IN (SELECT hour FROM h) AS has_e FROM clean_trips t) "
         f"SELECT {TRIP_COLS}, CASE WHEN NOT has_s AND NOT has_e THEN 'both' WHEN NOT has_s THEN 'start' "
-        "ELSE 'end' END AS missing FROM f WHERE NOT (has_s AND has_e)"),
-    "hourly_ride_weather": BASE + (
+        "ELSE 'end' END AS missing FROM f WHERE NOT (has_s AND has_e)"))
+HOURLY_RIDE_WEATHER = (BASE + (
         f", hw AS ({HOURLY_WEATHER}), r AS (SELECT date_trunc('hour', started_at) AS hour, count(*) AS rides "
         "FROM clean_trips GROUP BY 1) SELECT r.hour, r.rides, hw.temp FROM r LEFT JOIN hw "
-        "ON hw.hour = r.hour AND hw.name = 'nyc' ORDER BY r.hour"),
-    "daily_ride_weather": BASE + (
+        "ON hw.hour = r.hour AND hw.name = 'nyc' ORDER BY r.hour"))
+DAILY_RIDE_WEATHER = (BASE + (
         f", hw AS ({HOURLY_WEATHER}), r AS (SELECT CAST(started_at AS DATE) AS ride_date, count(*) AS rides "
         "FROM clean_trips GROUP BY 1), d AS (SELECT CAST(hour AS DATE) AS ride_date, avg(temp) AS mean_temp, "
         "min(temp) AS min_temp, max(temp) AS max_temp FROM hw WHERE name = 'nyc' GROUP BY 1) "
         "SELECT r.ride_date, r.rides, d.mean_temp, d.min_temp, d.max_temp FROM r LEFT JOIN d USING (ride_date) "
-        "ORDER BY 1"),
-    "streaming_hourly_rides": BASE + ("SELECT date_trunc('hour', started_at) AS hour, count(*) AS rides "
-                                      "FROM clean_trips GROUP BY 1"),
-    "null_profile": " UNION ALL ".join(
+        "ORDER BY 1"))
+STREAMING_HOURLY_RIDES = (BASE + ("SELECT date_trunc('hour', started_at) AS hour, count(*) AS rides "
+                                      "FROM clean_trips GROUP BY 1"))
+NULL_PROFILE = (" UNION ALL ".join(
         f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
         + (f"count(*) FILTER (WHERE {_is_nan(c)}) AS nans, 0 AS empties, " if c in (
             "start_lat", "start_lng", "end_lat", "end_lng") else
            ("0 AS nans, 0 AS empties, " if c in ("started_at", "ended_at") else
             f"0 AS nans, count(*) FILTER (WHERE {c} = '') AS empties, "))
-        + f"count(DISTINCT {c}) AS distinct_values FROM rides" for c in TRIP_COLS.split(", ")),
-    "param_set_validation": (
-        "SELECT set_id, dataset, reason IS NULL AS usable, reason FROM (SELECT set_id, dataset, "
+        + f"count(DISTINCT {c}) AS distinct_values FROM rides" for c in TRIP_COLS.split(", ")))
+PARAM_SET_VALIDATION = ("SELECT set_id, dataset, reason IS NULL AS usable, reason FROM (SELECT set_id, dataset, "
         "CASE WHEN NOT coalesce(json_valid(body), false) OR trim(body) = '' OR json_type(body) <> 'OBJECT' "
         "THEN 'parse' "
         "WHEN len(list_filter(json_keys(body), lambda k: NOT list_contains(CASE dataset "
         "WHEN 'trips' THEN ['columns', 'expected_ride_id_length', 'min_latitude', 'max_latitude', "
         "'min_longitude', 'max_longitude', 'valid_bike_types', 'expected_datetime_format', 'valid_user_types'] "
         "WHEN 'weather' THEN ['columns', 'expected_date_time_format', 'city_names', 'min_temp', 'max_temp'] "
-        "ELSE [] END, k))) > 0 THEN 'unknown_key' END AS reason FROM param_sets)"),
-    "csv_header_contract": (
-        "WITH h AS (SELECT file_name, string_split(regexp_replace(line, '\\r$', ''), ',') AS names "
+        "ELSE [] END, k))) > 0 THEN 'unknown_key' END AS reason FROM param_sets)")
+CSV_HEADER_CONTRACT = ("WITH h AS (SELECT file_name, string_split(regexp_replace(line, '\\r$', ''), ',') AS names "
         "FROM ride_csv_lines WHERE line_no = 1), c AS (SELECT ['" + "', '".join(TRIP_COLS.split(", ")) + "'] AS names) "
         "SELECT file_name, list_sort(h.names) = list_sort(c.names) AS ok, "
         "list_sort(list_filter(c.names, lambda x: NOT list_contains(h.names, x))) AS missing, "
-        "list_sort(list_distinct(list_filter(h.names, lambda x: NOT list_contains(c.names, x)))) AS extra FROM h, c"),
-}
+        "list_sort(list_distinct(list_filter(h.names, lambda x: NOT list_contains(c.names, x)))) AS extra FROM h, c")
+
 
 
 _CONTRACT_LIST = "['" + "', '".join(TRIP_COLS.split(", ")) + "']"
 _UNQUOTED = "regexp_replace(t, '\"([^\"]|\"\")*\"', '', 'g')"
 
-SQL["weather_gaps"] = BASE + (
+WEATHER_GAPS = BASE + (
     ", h AS (SELECT DISTINCT date_trunc('hour', datetime) AS hour FROM clean_weather), "
     "span AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h) "
     "SELECT hour FROM span WHERE hour NOT IN (SELECT hour FROM h)")
-SQL["csv_malformed_lines"] = (
+CSV_MALFORMED_LINES = (
     "WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM ride_csv_lines), "
     "h AS (SELECT file_name, string_split(t, ',') AS names FROM l WHERE line_no = 1), "
     f"good AS (SELECT file_name, len(names) AS n FROM h WHERE list_sort(names) = list_sort({_CONTRACT_LIST})) "
@@ -283,35 +279,35 @@ _ORDERED_CLEAN = (
     "JOIN clean_weather w2 ON date_trunc('hour', t.ended_at) = date_trunc('hour', w2.datetime)), "
     "half AS (SELECT count(*) // 2 AS h FROM rides) ")
 _ENRICHED_COLS = TRIP_COLS + ", start_temp, end_temp, avg_temp"
-SQL["upsert_enriched_trips"] = _ORDERED_CLEAN + (
+UPSERT_ENRICHED_TRIPS = _ORDERED_CLEAN + (
     f", later AS (SELECT {_ENRICHED_COLS} FROM enriched, half WHERE pos >= h) "
     f"SELECT * FROM later UNION ALL SELECT {_ENRICHED_COLS} FROM enriched, half "
     "WHERE pos < h AND ride_id NOT IN (SELECT ride_id FROM later)")
-SQL["weather_upsert"] = (
+WEATHER_UPSERT = (
     "WITH w AS (SELECT *, row_number() OVER () AS pos FROM weather_hourly), "
     "c AS (SELECT name, try_strptime(datetime, '%Y-%m-%dT%H:%M:%S') AS datetime, temp, pos FROM w "
     f"WHERE {ALL_WEATHER_RULES}) "
     "SELECT name, datetime, arg_max(temp, pos) AS temp FROM c GROUP BY 1, 2")
 
-SQL["partitioned_clean_trips"] = BASE + (
+PARTITIONED_CLEAN_TRIPS = BASE + (
     "SELECT CAST(started_at AS DATE) AS ride_date, count(*) AS rows FROM clean_trips GROUP BY 1 ORDER BY 1")
-SQL["sink_save_modes"] = BASE + (
+SINK_SAVE_MODES = BASE + (
     ", n AS (SELECT count(*) AS n FROM clean_trips) "
     "SELECT * FROM (VALUES ('error', true, 1), ('append', false, 2), ('overwrite', false, 1), "
     "('ignore', false, 1)) AS m(mode, second_write_failed, k), n")
-SQL["sink_save_modes"] = SQL["sink_save_modes"].replace(
+SINK_SAVE_MODES = SINK_SAVE_MODES.replace(
     "SELECT * FROM (VALUES", "SELECT mode, second_write_failed, k * n AS rows_after FROM (VALUES")
-SQL["jdbc_roundtrip"] = CLEAN_TRIPS
-SQL["clean_table"] = CLEAN_TRIPS
-SQL["streaming_clean_trips"] = CLEAN_TRIPS
-SQL["streaming_enrich_trips"] = BASE + "SELECT * FROM enriched"
-SQL["ingest_weather_csv"] = "SELECT name, datetime, temp FROM weather_hourly"
+JDBC_ROUNDTRIP = CLEAN_TRIPS
+CLEAN_TABLE = CLEAN_TRIPS
+STREAMING_CLEAN_TRIPS = CLEAN_TRIPS
+STREAMING_ENRICH_TRIPS = BASE + "SELECT * FROM enriched"
+INGEST_WEATHER_CSV = "SELECT name, datetime, temp FROM weather_hourly"
 
-SQL["station_hourly_profile"] = BASE + (
+STATION_HOURLY_PROFILE = BASE + (
     ", m AS (SELECT start_station_id AS station_id, CAST(hour(started_at) AS INTEGER) AS hour, 1 AS dep, 0 AS arr "
     "FROM clean_trips UNION ALL SELECT end_station_id, CAST(hour(ended_at) AS INTEGER), 0, 1 FROM clean_trips) "
     "SELECT station_id, hour, sum(dep) AS departures, sum(arr) AS arrivals FROM m GROUP BY 1, 2")
-SQL["trip_speed_outliers"] = BASE + (
+TRIP_SPEED_OUTLIERS = BASE + (
     ", k AS (SELECT ride_id, started_at, start_station_id, end_station_id, "
     "2 * 6371.0088 * asin(sqrt(least(pow(sin(radians(end_lat - start_lat) / 2), 2) + cos(radians(start_lat)) "
     "* cos(radians(end_lat)) * pow(sin(radians(end_lng - start_lng) / 2), 2), 1.0))) AS distance_km, "
@@ -319,5 +315,84 @@ SQL["trip_speed_outliers"] = BASE + (
     "SELECT *, distance_km / (minutes / 60) AS speed_kmh FROM k WHERE minutes > 0 AND distance_km / (minutes / 60) > 40")
 
 
+# The expected-result statement of each job, by job name.
+SQL = {name: globals()[name.upper()] for name in (
+    "clean_trips",
+    "clean_weather",
+    "drop_incomplete",
+    "valid_ride_id_length",
+    "valid_ride_id_chars",
+    "valid_bike_type",
+    "valid_trip_order",
+    "valid_trip_timestamps",
+    "valid_station_names",
+    "valid_station_ids",
+    "valid_coordinates",
+    "valid_coordinates_legacy",
+    "valid_user_type",
+    "valid_city",
+    "valid_temperature",
+    "valid_weather_timestamp",
+    "rejected_trips",
+    "quarantine_trips",
+    "rejected_weather",
+    "rule_violation_counts",
+    "distinct_rides",
+    "duplicate_ride_ids",
+    "trips_with_weather",
+    "etl_full_run",
+    "sql_transform",
+    "join_start_hour",
+    "join_end_hour",
+    "rides_by_day",
+    "rides_by_hour",
+    "rides_by_weekday",
+    "rides_by_month",
+    "weekday_hour_matrix",
+    "bike_type_share",
+    "user_type_share",
+    "temperature_bounds",
+    "rides_by_temperature",
+    "rides_by_temperature_and_user_type",
+    "trip_endpoints",
+    "endpoint_density",
+    "enrichment_fanout",
+    "station_departures",
+    "station_arrivals",
+    "streaming_station_counts",
+    "station_pairs",
+    "top_station_pairs",
+    "round_trip_share",
+    "member_share_by_hour",
+    "station_daily_net_flow",
+    "ride_duration_by_type",
+    "station_directory",
+    "station_name_conflicts",
+    "weather_duplicate_hours",
+    "weather_one_per_hour",
+    "trips_with_weather_unique_hour",
+    "lost_trips",
+    "hourly_ride_weather",
+    "daily_ride_weather",
+    "streaming_hourly_rides",
+    "null_profile",
+    "param_set_validation",
+    "csv_header_contract",
+    "weather_gaps",
+    "csv_malformed_lines",
+    "upsert_enriched_trips",
+    "weather_upsert",
+    "partitioned_clean_trips",
+    "sink_save_modes",
+    "jdbc_roundtrip",
+    "clean_table",
+    "streaming_clean_trips",
+    "streaming_enrich_trips",
+    "ingest_weather_csv",
+    "station_hourly_profile",
+    "trip_speed_outliers",
+)}
+
+
 def oracle_queries() -> dict[str, str]:
     return dict(SQL)

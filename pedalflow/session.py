@@ -57,10 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return value
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    value = tempfile.mkdtemp(prefix="pedalflow-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pedalflow-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

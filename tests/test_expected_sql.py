@@ -1,4 +1,4 @@
-"""Each deterministic job against its reference SQL, run by DuckDB over the same tables."""
+"""Each deterministic job against its expected-result SQL, run by DuckDB over the same tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck_rows
 from pedalflow.plans import network, quality, ridership, storage
-from pedalflow.plans.reference_sql import SQL
+from pedalflow.plans.expected_sql import SQL
 
 MODULES = (quality, ridership, network, storage)
 JOBS = {name: fn for name in SQL for mod in MODULES if (fn := getattr(mod, name, None)) is not None}
@@ -22,7 +22,7 @@ def folders(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_expected_sql(spark, data_dir, name):
     for folder in folders(data_dir):
         got = JOBS[name](spark, folder).collect()
         want = duck_rows(folder, SQL[name])
@@ -32,7 +32,7 @@ def test_job_matches_reference_sql(spark, data_dir, name):
             assert [tuple(r)[0] for r in got] == [tuple(r)[0] for r in want]
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_expected_statement_has_a_job():
     built_from_files = {"streaming_station_counts", "streaming_hourly_rides", "streaming_clean_trips",
                         "streaming_enrich_trips", "ingest_weather_csv"}
     assert set(SQL) - set(JOBS) == built_from_files

@@ -144,3 +144,21 @@ def test_custom_parameters_change_the_kept_rows(spark):
     narrow = TripParams(valid_bike_types=("classic_bike",), expected_ride_id_length=15)
     kept = cleaning.clean_trips(df, narrow).collect()
     assert [r["ride_id"] for r in kept] == ["0" * 15]
+
+
+def test_parameter_sets_count_like_cleaning_with_those_parameters(spark, data_dir):
+    import os
+
+    from pedalflow.plans import quality
+    from pedalflow.sources.tables import read_table
+    folder = os.path.join(data_dir, "sf0.001")
+    got = {r["set_id"]: (r["dataset"], r["kept"], r["rejected"])
+           for r in quality.clean_custom_params(spark, folder).collect()}
+    sets = quality.usable_param_sets(read_table(spark, folder, "param_sets"))
+    assert set(got) == {s for s, _, _ in sets}
+    rides, weather = read_table(spark, folder, "rides"), read_table(spark, folder, "weather_hourly")
+    for set_id, dataset, params in sets:
+        table = rides if dataset == "trips" else weather
+        clean = cleaning.clean_trips if dataset == "trips" else cleaning.clean_weather
+        kept = clean(table, params).count()
+        assert got[set_id] == (dataset, kept, table.count() - kept)
