@@ -315,8 +315,19 @@ TRIP_SPEED_OUTLIERS = BASE + (
     "SELECT *, distance_km / (minutes / 60) AS speed_kmh FROM k WHERE minutes > 0 AND distance_km / (minutes / 60) > 40")
 
 
+_REPORTS = (("rides_by_temperature", RIDES_BY_TEMPERATURE, "bucket", "num_rides"),
+            ("rides_by_day", RIDES_BY_DAY, "day", "num_rides"),
+            ("rides_by_hour", RIDES_BY_HOUR, "hour", "num_rides"),
+            ("rides_by_weekday", RIDES_BY_WEEKDAY, "day_of_week", "num_rides"),
+            ("bike_type_share", BIKE_TYPE_SHARE, "bike_type", "percentage"),
+            ("user_type_share", USER_TYPE_SHARE, "user_type", "percentage"))
+REPORT_BATCH = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, CAST({label} AS VARCHAR) AS label, CAST({value} AS DOUBLE) AS value "
+    f"FROM ({sql}) AS {name}_rows" for name, sql, label, value in _REPORTS)
+
 # The expected-result statement of each job, by job name.
 SQL = {name: globals()[name.upper()] for name in (
+    "report_batch",
     "clean_trips",
     "clean_weather",
     "drop_incomplete",
