@@ -162,3 +162,15 @@ def test_parameter_sets_count_like_cleaning_with_those_parameters(spark, data_di
         clean = cleaning.clean_trips if dataset == "trips" else cleaning.clean_weather
         kept = clean(table, params).count()
         assert got[set_id] == (dataset, kept, table.count() - kept)
+
+
+def test_text_times_are_parsed_in_the_declared_form(spark):
+    from pedalflow.functions.schemas import TRIP_TEXT_SCHEMA
+    good = ("A" * 16, "classic_bike", "2024-01-01 09:00:00", "2024-01-01 09:10:00", "a", "AB123", "b", "AB124",
+            40.7, -74.0, 40.7, -74.1, "member")
+    rows = [good] + [good[:2] + (start,) + good[3:] for start in
+                     ("2024-01-01 09:00:00.5", "2024-01-01T09:00:00", "2024-02-30 09:00:00", "oops")]
+    df = spark.createDataFrame(rows, TRIP_TEXT_SCHEMA)
+    assert [r["started_at"] for r in cleaning.clean_trips(df).collect()] == ["2024-01-01 09:00:00"]
+    reasons = [r["reasons"] for r in cleaning.rejected_trips(df).collect()]
+    assert all(r[0] == "timestamps" for r in reasons) and len(reasons) == 4

@@ -74,3 +74,23 @@ def test_full_run_stops_on_existing_target(spark, data_dir, tmp_path):
         assert "already exists" in str(err).lower() or "exist" in str(err).lower()
     again = storage.etl_full_run(spark, folder, mode="overwrite", out=out)
     assert again.count() == n
+
+
+def test_trip_file_ingest_reports_bad_headers_and_refuses_to_overwrite(spark, tmp_path):
+    from pedalflow.functions.schemas import TRIP_COLUMNS
+    files = tmp_path / "exports"
+    files.mkdir()
+    row = "{},classic_bike,2024-01-01 09:00:00,2024-01-01 09:10:00,a,AB123,b,AB124,40.7,-74.0,40.7,-74.1,member"
+    # invented export files for the test: one good, one with an unknown column
+    (files / "good.csv").write_text("\n".join([",".join(TRIP_COLUMNS), row.format("A" * 16)]))
+    (files / "bad.csv").write_text("\n".join([",".join(TRIP_COLUMNS) + ",bike_id", row.format("B" * 16) + ",7"]))
+    target = str(tmp_path / "raw")
+    result = storage.ingest_trip_files(spark, str(files), target)
+    assert [r["ride_id"] for r in result.rows.collect()] == ["A" * 16]
+    assert [(r["file_name"], r["extra"]) for r in result.rejected_files.collect()] == [("bad.csv", ["bike_id"])]
+    try:
+        storage.ingest_trip_files(spark, str(files), target)
+        raise AssertionError("a second load into an existing table must fail by default")
+    except Exception as err:
+        assert "exist" in str(err).lower()
+    assert spark.read.parquet(target).count() == 1
