@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import calendar_date, hour_start, micros_between, weekday_label, year_month
-
+from ..functions.timefmt import calendar_date, hour_start, weekday_label, year_month
 
 
 def _whole() -> Window:
@@ -178,13 +177,8 @@ REPORT_COLUMNS = {
 
 
 def report_batch_long(enriched: DataFrame, buckets: int = 9) -> DataFrame:
-    parts = [report_rows(name, df.drop("_order") if "_order" in df.columns else df, *REPORT_COLUMNS[name])
-             for name, df in report_batch(enriched, buckets).items()]
+    parts = [report_rows(name, df, *REPORT_COLUMNS[name]) for name, df in report_batch(enriched, buckets).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def duration_minutes(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("_minutes", micros_between("started_at", "ended_at") / 6e7)
