@@ -94,3 +94,20 @@ def test_trip_file_ingest_reports_bad_headers_and_refuses_to_overwrite(spark, tm
     except Exception as err:
         assert "exist" in str(err).lower()
     assert spark.read.parquet(target).count() == 1
+
+
+def test_clean_and_save_works_on_any_table(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pedalflow.functions.rules import Rule
+    from pedalflow.operators.contracts import Contract
+    orders = read_table(spark, os.path.join(data_dir, "sf0.001"), "orders")
+    contract = Contract("orders", {c: "any" for c in orders.columns})
+    rules = [Rule("has_key", F.col("o_orderkey").isNotNull()), Rule("priced", F.col("o_totalprice") > 50000)]
+    saved = storage.clean_and_save(orders, contract, rules, str(tmp_path / "orders_clean"))
+    assert saved.count() == orders.where("o_totalprice > 50000").count()
+    try:
+        storage.clean_and_save(orders.drop("o_totalprice"), contract, rules, str(tmp_path / "other"))
+        raise AssertionError("a missing column must fail the contract")
+    except Exception as err:
+        assert "missing" in str(err)
