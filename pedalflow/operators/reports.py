@@ -19,32 +19,43 @@ def _whole() -> Window:
     return Window.partitionBy()
 
 
+def ordered_small(df: DataFrame, *cols) -> DataFrame:
+    """Sort a result whose size is bounded by a small key domain (days, hours, buckets).
+
+    Such a result fits one task, so it is gathered into one partition and
+    sorted there, which spares the sampling pass of a distributed range sort.
+    """
+    return df.coalesce(1).orderBy(*cols)
+
+
 def rides_by_day(enriched: DataFrame) -> DataFrame:
     """Rows per day of the month of the start (months merge), ascending."""
-    return (enriched.groupBy(F.dayofmonth("started_at").alias("day"))
-            .agg(F.count("ride_id").alias("num_rides")).orderBy("day"))
+    counts = enriched.groupBy(F.dayofmonth("started_at").alias("day")).agg(F.count("ride_id").alias("num_rides"))
+    return ordered_small(counts, "day")
 
 
 def rides_by_hour(enriched: DataFrame) -> DataFrame:
-    return (enriched.groupBy(F.hour("started_at").alias("hour"))
-            .agg(F.count("ride_id").alias("num_rides")).orderBy("hour"))
+    counts = enriched.groupBy(F.hour("started_at").alias("hour")).agg(F.count("ride_id").alias("num_rides"))
+    return ordered_small(counts, "hour")
 
 
 def rides_by_weekday(enriched: DataFrame) -> DataFrame:
     """Rows per three-letter weekday label, sorted by the label as text."""
-    return (enriched.groupBy(weekday_label("started_at").alias("day_of_week"))
-            .agg(F.count("ride_id").alias("num_rides")).orderBy("day_of_week"))
+    counts = (enriched.groupBy(weekday_label("started_at").alias("day_of_week"))
+              .agg(F.count("ride_id").alias("num_rides")))
+    return ordered_small(counts, "day_of_week")
 
 
 def rides_by_month(enriched: DataFrame) -> DataFrame:
+    """Rows per calendar month (``yyyy-MM``); the number of months is the span of the data."""
     return (enriched.groupBy(year_month("started_at").alias("month"))
             .agg(F.count("ride_id").alias("num_rides")).orderBy("month"))
 
 
 def weekday_hour_matrix(enriched: DataFrame) -> DataFrame:
-    return (enriched.groupBy(weekday_label("started_at").alias("day_of_week"),
-                             F.hour("started_at").alias("hour"))
-            .agg(F.count("ride_id").alias("num_rides")).orderBy("day_of_week", "hour"))
+    counts = (enriched.groupBy(weekday_label("started_at").alias("day_of_week"), F.hour("started_at").alias("hour"))
+              .agg(F.count("ride_id").alias("num_rides")))
+    return ordered_small(counts, "day_of_week", "hour")
 
 
 def _share(df: DataFrame, column: str, label: str) -> DataFrame:
@@ -89,10 +100,10 @@ def rides_by_temperature(enriched: DataFrame, buckets: int = 9) -> DataFrame:
               .when(v < lo, F.lit(0).cast("bigint"))
               .when(v >= hi, F.lit(buckets + 1).cast("bigint"))
               .otherwise((F.floor(F.lit(buckets) * (v - lo) / (hi - lo)) + 1).cast("bigint")))
-    return (with_bounds.groupBy(bucket.alias("bucket"))
-            .agg(F.min(v.cast("int")).alias("min_temp"), F.max(v.cast("int")).alias("max_temp"),
-                 F.sum("_n").alias("num_rides"))
-            .orderBy("bucket"))
+    counts = (with_bounds.groupBy(bucket.alias("bucket"))
+              .agg(F.min(v.cast("int")).alias("min_temp"), F.max(v.cast("int")).alias("max_temp"),
+                   F.sum("_n").alias("num_rides")))
+    return ordered_small(counts, "bucket")
 
 
 def rides_by_temperature_and_user_type(enriched: DataFrame) -> DataFrame:
@@ -124,7 +135,7 @@ def member_share_by_hour(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rides"),
                  F.count_if(F.col("member_casual") == "member").alias("_m"))
             .select("hour", "rides", (F.col("_m") / F.col("rides")).alias("member_share"))
-            .orderBy("hour"))
+            .coalesce(1).orderBy("hour"))
 
 
 def hourly_ride_weather(trips: DataFrame, hourly_weather: DataFrame, city: str = "nyc") -> DataFrame:
