@@ -406,4 +406,5 @@ SQL = {name: globals()[name.upper()] for name in (
 
 
 def oracle_queries() -> dict[str, str]:
+    """A copy of the expected-result statements, by job name."""
     return dict(SQL)

@@ -15,13 +15,16 @@ def station_location_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rider_type_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out metrics of a member/casual classifier trained on clean trips."""
     return learning.rider_type_classifier(clean_trips_frame(spark, tables))
 
 
 def ride_duration_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out metrics of a trip-length model trained on enriched trips."""
     return learning.ride_duration_model(enriched_frame(spark, tables))
 
 
 def hourly_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecast rides per station and hour for the last week of the data."""
     hourly = enrich.weather_one_per_hour(clean_weather_frame(spark, tables))
     return learning.hourly_demand_forecast(clean_trips_frame(spark, tables), hourly)

@@ -9,42 +9,52 @@ from .quality import clean_trips_frame
 
 
 def station_departures(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean trips per start station."""
     return stations.departures(clean_trips_frame(spark, tables))
 
 
 def station_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean trips per end station."""
     return stations.arrivals(clean_trips_frame(spark, tables))
 
 
 def station_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean trips and mean minutes per start and end station pair."""
     return stations.station_pairs(clean_trips_frame(spark, tables))
 
 
 def top_station_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten busiest station pairs."""
     return stations.top_station_pairs(stations.station_pairs(clean_trips_frame(spark, tables)), k=10)
 
 
 def station_daily_net_flow(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station and day: bikes out, bikes in and the net change."""
     return stations.daily_net_flow(clean_trips_frame(spark, tables))
 
 
 def station_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """Each station id's most used name, sightings and mean position."""
     return stations.station_directory(clean_trips_frame(spark, tables))
 
 
 def station_name_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Station ids seen under several names, with each name's first and last use."""
     return stations.station_name_conflicts(clean_trips_frame(spark, tables))
 
 
 def round_trip_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of clean trips ending at their start station, per bike type."""
     return stations.round_trip_share(clean_trips_frame(spark, tables))
 
 
 def ride_duration_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Duration statistics with the exact median per bike and rider type."""
     return stations.duration_by_type(clean_trips_frame(spark, tables))
 
 
 def station_flow_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Station importance by a damped random walk over trip flows."""
     return graph.station_flow_rank(clean_trips_frame(spark, tables))
 
 

@@ -19,18 +19,22 @@ from ..sources.tables import read_table, save, save_and_reload
 
 
 def raw_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw trip table ``rides``."""
     return read_table(spark, tables, "rides")
 
 
 def raw_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw weather table ``weather_hourly``."""
     return read_table(spark, tables, "weather_hourly")
 
 
 def clean_trips_frame(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean trips as a lazy DataFrame (no table written)."""
     return cleaning.clean_trips(raw_trips(spark, tables))
 
 
 def clean_weather_frame(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean weather as a lazy DataFrame (no table written)."""
     return cleaning.clean_weather(raw_weather(spark, tables))
 
 
@@ -54,14 +58,17 @@ def schema_contract(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips breaking at least one rule, with the names of every rule they break."""
     return cleaning.rejected_trips(raw_trips(spark, tables))
 
 
 def rejected_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw weather readings breaking at least one rule, with the broken rule names."""
     return cleaning.rejected_weather(raw_weather(spark, tables))
 
 
 def rule_violation_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows breaking each trip and weather rule, with the input row counts."""
     return (cleaning.trip_violation_counts(raw_trips(spark, tables))
             .unionByName(cleaning.weather_violation_counts(raw_weather(spark, tables))))
 
@@ -80,6 +87,7 @@ def quarantine_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_clean_part(spark: SparkSession, base: str) -> DataFrame:
+    """The clean part of a table written by :func:`quarantine_trips`."""
     return spark.read.parquet(f"{base}/status=clean").drop("reasons")
 
 
@@ -90,42 +98,52 @@ def _keep_trips(spark, tables, rule, legacy_axes=False):
 
 
 def drop_incomplete(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips with no NULL column and no NaN position."""
     return _keep_trips(spark, tables, "complete")
 
 
 def valid_ride_id_length(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips whose ride id has exactly 16 characters."""
     return _keep_trips(spark, tables, "ride_id_length")
 
 
 def valid_ride_id_chars(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips whose ride id is only Unicode letters or digits."""
     return _keep_trips(spark, tables, "ride_id_chars")
 
 
 def valid_bike_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips with a known bike type."""
     return _keep_trips(spark, tables, "bike_type")
 
 
 def valid_trip_order(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips that start strictly before they end."""
     return _keep_trips(spark, tables, "trip_order")
 
 
 def valid_station_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips whose start and end station names are not empty."""
     return _keep_trips(spark, tables, "station_names")
 
 
 def valid_station_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips whose station ids are two capitals and three digits."""
     return _keep_trips(spark, tables, "station_ids")
 
 
 def valid_coordinates(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips whose latitudes lie in [-90, 90] and longitudes in [-180, 180]."""
     return _keep_trips(spark, tables, "coordinates")
 
 
 def valid_coordinates_legacy(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips by the historic check that swapped the start longitude and end latitude bounds."""
     return _keep_trips(spark, tables, "coordinates", legacy_axes=True)
 
 
 def valid_user_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips ridden by a member or a casual rider."""
     return _keep_trips(spark, tables, "user_type")
 
 
@@ -136,14 +154,17 @@ def valid_trip_timestamps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def valid_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw weather readings of an allowed city (by default nyc)."""
     return cleaning.keep_weather_by(raw_weather(spark, tables), "city")
 
 
 def valid_temperature(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw weather readings between -148 and 212 Fahrenheit."""
     return cleaning.keep_weather_by(raw_weather(spark, tables), "temperature")
 
 
 def valid_weather_timestamp(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw weather readings whose time text is a real time in the declared form."""
     return cleaning.keep_weather_by(raw_weather(spark, tables), "timestamp")
 
 
@@ -165,6 +186,7 @@ def param_set_status(param_sets: DataFrame) -> DataFrame:
 
 
 def param_set_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each rule-parameter document can be used, and why not."""
     return param_set_status(read_table(spark, tables, "param_sets"))
 
 
@@ -226,17 +248,21 @@ def clean_custom_params(spark: SparkSession, tables: str) -> DataFrame:
 # --- profiles -------------------------------------------------------------------------
 
 def distinct_rides(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trips with exact repeats collapsed."""
     return raw_trips(spark, tables).distinct()
 
 
 def duplicate_ride_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Ride ids occurring in more than one raw row, with their row and version counts."""
     return profile.duplicate_keys(raw_trips(spark, tables), "ride_id")
 
 
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per raw trip column: NULLs, NaNs, empty strings and exact distinct values."""
     return profile.null_profile(raw_trips(spark, tables))
 
 
 def distinct_ride_ids_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct ride ids among raw and among clean trips."""
     raw = raw_trips(spark, tables)
     return profile.approx_distinct(raw, cleaning.clean_trips(raw), "ride_id")

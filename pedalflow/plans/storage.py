@@ -24,6 +24,7 @@ from .quality import clean_trips_frame, clean_weather_frame, raw_trips, raw_weat
 # --- export lines ----------------------------------------------------------------
 
 def export_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw lines of the trip export files."""
     return read_table(spark, tables, "ride_csv_lines").select("file_name", "line_no", "line")
 
 
@@ -33,6 +34,7 @@ def csv_header_contract(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def csv_malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of good-header export files that are blank or have the wrong number of fields."""
     return exports.malformed_lines(export_lines(spark, tables))
 
 
@@ -74,6 +76,7 @@ def write_weather_csv(df: DataFrame, path: str) -> None:
 
 
 def ingest_weather_file(spark: SparkSession, source: str, target: str, mode: str = "error") -> DataFrame:
+    """Land a weather CSV file as a table at ``target``."""
     return save_and_reload(read_weather_csv(spark, source), target, mode)
 
 
@@ -101,6 +104,7 @@ def jdbc_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 # --- save modes, partitions, merges ----------------------------------------------
 
 def sink_save_modes(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows left after saving clean trips twice under each save mode."""
     clean = save_and_reload(clean_trips_frame(spark, tables), fresh_dir(spark, "clean_trips"))
     return sinks.save_mode_outcomes(clean, fresh_dir(spark, "save_modes"))
 
@@ -184,6 +188,7 @@ def run_sql_file(spark: SparkSession, views: Mapping[str, DataFrame], sql_text:
 
 
 def packaged_sql(name: str) -> str:
+    """The text of a SQL file shipped in the package's ``sql`` folder."""
     return resources.files("pedalflow.plans").joinpath("sql", name).read_text()
 
 
