@@ -58,3 +58,15 @@ def test_export_stream_loads_each_file_once(spark, tmp_path):
     assert jobs.raw_trip_table(spark, target).count() == 15
     assert sorted(tuple(r) for r in jobs.loaded_files(spark, target).collect()) == [
         (f"tripdata_2024010{k}.csv", 5) for k in range(3)]
+
+
+def test_a_replayed_batch_replaces_its_earlier_partial_output(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    rides = read_table(spark, folder, "rides")
+    landing, base, ck = (str(tmp_path / x) for x in ("landing", "status", "ck"))
+    rides.write.parquet(landing + "/a")
+    # leftovers of a first attempt at batch 0 that failed before its commit was recorded
+    stale = cleaning.trips_with_status(rides.limit(5)).withColumn("status", F.lit("clean"))
+    stale.write.partitionBy("status").parquet(base + "/batch_id=0")
+    jobs.finish(jobs.clean_trip_stream(spark, landing + "/*", base, ck))
+    assert bag(jobs.clean_part(spark, base)) == bag(cleaning.clean_trips(rides))
