@@ -3,11 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import near_texts
+from . import languages, near_texts, near_vectors, nearest
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding among those of its label at cosine 0.98 or more."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Component and kept mark of every document whose text shares 85 % of its five-word runs with others."""
     return near_texts.near_duplicate_texts(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of each one whose vec_id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learnt from three quarters of them; the rest is marked held out."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    dictionaries = languages.fit_dictionaries(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), languages.identify(F.col("text"), dictionaries).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"),
+                        F.col("l.rejected").alias("rejected"))
