@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -24,21 +24,25 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 #: Words in the table that every task holds, and their greatest length.
 TABLE_WORDS, TABLE_CHARS = 100_000, 64
 #: Further words that a task remembers before it starts anew.
 TASK_WORDS = 200_000
+#: Texts whose words are looked up together.
+BATCH_TEXTS = 500
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A space between two characters that are no white space, where words part.
 _PARTS = re.compile(r"(?<=\S) (?=\S)")
 _ODD_SPACE = re.compile(r"\s |^ | \s| $")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The content of the tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        return file.read()
 
 
 def words_of(text: str) -> list[str]:
@@ -53,31 +57,26 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-class WordIds(dict):
-    """Packed little-endian 32-bit ids of each word with a space before it; encodes what it misses."""
+class WordIds:
+    """Packed little-endian 32-bit ids of words with a space before them, each encoded once."""
 
-    def __init__(self, tokenizer: Tokenizer, table: dict[str, bytes]) -> None:
-        super().__init__(table)
-        self.tokenizer, self.table = tokenizer, table
+    def __init__(self, definition: str, table: dict[str, bytes]) -> None:
+        self.tokenizer, self.table, self.known = load_tokenizer(definition), table, dict(table)
 
-    def __missing__(self, word: str) -> bytes:
-        found = self.ids(" " + word)
-        if len(word) <= TABLE_CHARS:
-            if len(self) > len(self.table) + TASK_WORDS:
-                self.clear()
-                self.update(self.table)
-            self[word] = found
-        return found
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(word.ids, dtype="<u4").tobytes() for word in found]
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """Packed ids of a whole text; none for a null or empty one."""
-        if not text:
-            return b""
-        first, *rest = words_of(text)
-        return self.ids(first) + b"".join(map(self.__getitem__, rest))
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Packed ids of whole texts; none for a null or empty one."""
+        split = [words_of(text) if text else [] for text in texts]
+        if len(self.known) > len(self.table) + TASK_WORDS:
+            self.known = dict(self.table)
+        known = self.known
+        new = list({word for words in split for word in words[1:] if word not in known})
+        known.update(zip(new, self.encode_words([" " + word for word in new])))
+        first = self.encode_words([words[0] if words else "" for words in split])
+        return [start + b"".join([known[word] for word in words[1:]]) for start, words in zip(first, split)]
 
 
 def word_table(texts: DataFrame, definition: str) -> dict[str, bytes]:
@@ -99,10 +98,10 @@ def word_table(texts: DataFrame, definition: str) -> dict[str, bytes]:
                                            "n": pa.array([n for _, n in short], pa.int64())})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(load_tokenizer(definition), {})
+        ids = WordIds(definition, {})
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({
-                "word": batch["word"], "ids": pa.array([ids.ids(" " + w) for w in batch["word"].to_pylist()], pa.binary())})
+            found = ids.encode_words([" " + word for word in batch["word"].to_pylist()])
+            yield pa.RecordBatch.from_pydict({"word": batch["word"], "ids": pa.array(found, pa.binary())})
 
     words = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(TABLE_WORDS).select("word")
@@ -110,6 +109,17 @@ def word_table(texts: DataFrame, definition: str) -> dict[str, bytes]:
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 
 
+#: How byte-level BPE parts a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def text_encoding(definition: str) -> Encoding:
+    """An encoder of whole texts with the ids of the same tokenizer file, for work that needs no word table."""
+    special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+    ranks = {piece: i for i, piece in Pieces(definition).pieces.items() if i not in special.values()}
+    return Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
 class Pieces:
     """The bytes that each id stands for."""
 
@@ -138,9 +148,10 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = WordIds(load_tokenizer(definition), table.value)
+        ids = WordIds(definition, table.value)
         for batch in batches:
-            yield pd.Series([ids.encode(text) for text in batch], dtype=object)
+            parts = (batch.iloc[i:i + BATCH_TEXTS] for i in range(0, len(batch), BATCH_TEXTS))
+            yield pd.Series([packed for part in parts for packed in ids.encode(part)], dtype=object)
 
     return documents.withColumn("ids", encode("text"))
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import languages, near_texts, near_vectors, nearest
+from . import bpe, languages, near_texts, near_vectors, nearest, packing, repeated_spans, url_rules
+
+#: Hosts and paths that the page filter judges.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +22,25 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_texts.near_duplicate_texts(read_table(spark, folder, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has already."""
+    return repeated_spans.remove_repeated_spans(read_table(spark, folder, "documents"))
+
+
+def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    definition = bpe.tokenizer_definition()
+    encoded = bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), definition)
+    return (bpe.decode_ids(encoded.select("doc_id", "ids"), definition)
+            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                    bpe.decimal_digest(F.col("ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in token sequences of 1,024 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), bpe.tokenizer_definition())
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of each one whose vec_id is divisible by 20."""
     vectors = read_table(spark, folder, "embeddings")
@@ -33,3 +55,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = documents.select("doc_id", held_out.alias("held_out"), languages.identify(F.col("text"), dictionaries).alias("l"))
     return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"),
                         F.col("l.rejected").alias("rejected"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is blocked or allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)
