@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, languages, near_texts, near_vectors, nearest, packing, repeated_spans, url_rules
+from . import bpe, languages, near_texts, near_vectors, nearest, packing, repeated_spans, shards, surrogates, url_rules
 
 #: Hosts and paths that the page filter judges.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -27,6 +27,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_spans.remove_repeated_spans(read_table(spark, folder, "documents"))
 
 
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), surrogates.session_key(spark))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A place for every document in 24 shards of equal row counts, equal texts together where they fit."""
+    placed = shards.even_shards(read_table(spark, folder, "documents"), 24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     definition = bpe.tokenizer_definition()
