@@ -84,7 +84,10 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
                .agg(F.sort_array(F.collect_list(F.struct("_place", new.alias("new")))).alias("_new"),
                     F.count("kind").cast("int").alias("replaced")))
 
-    joined = marked.join(changes, "_found", "left")
+    # Texts without personal data find no partner; their hash spreads them over all tasks.
+    spread = F.when(F.size("_found") == 0, F.xxhash64("text")).otherwise(F.lit(0).cast("long"))
+    joined = (marked.withColumn("_spread", spread)
+              .join(changes.withColumn("_spread", F.lit(0).cast("long")), ["_found", "_spread"], "left"))
     between = F.split("text", ANY, -1)
     text = F.array_join(F.flatten(F.zip_with(between, F.col("_new.new"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     return joined.select(*(F.when(F.col("_new").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c)
