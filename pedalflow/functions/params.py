@@ -74,21 +74,37 @@ def _coerce(value, default):
     return value
 
 
-def params_from_json(dataset: str, body: str | None):
-    """Defaults of ``dataset`` with the overrides in ``body`` applied."""
-    cls = PARAM_CLASSES.get(dataset)
-    if cls is None:
-        raise ParamError("unknown_key", f"unknown dataset {dataset!r}")
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is no JSON value")
+
+
+def _document(dataset: str | None, body: str | None) -> dict:
+    """The JSON object in ``body``, if all its keys are known for ``dataset``."""
     try:
-        doc = json.loads(body) if body is not None else None
-    except json.JSONDecodeError as exc:
+        doc = json.loads(body or "", parse_constant=_not_json)
+    except ValueError as exc:
         raise ParamError("parse", f"not JSON: {exc}") from exc
     if not isinstance(doc, dict):
         raise ParamError("parse", "the body is not a JSON object")
-    allowed = known_keys(dataset)
-    unknown = sorted(k for k in doc if k not in allowed)
+    unknown = sorted(set(doc) - set(known_keys(dataset)))
     if unknown:
         raise ParamError("unknown_key", f"unknown keys for {dataset}: {unknown}")
-    defaults = cls()
-    changes = {k: _coerce(v, getattr(defaults, k)) for k, v in doc.items()}
-    return replace(defaults, **changes)
+    return doc
+
+
+def document_problem(dataset: str | None, body: str | None) -> str | None:
+    """Why a parameter document can't be used: ``parse``, ``unknown_key`` or None."""
+    try:
+        _document(dataset, body)
+    except ParamError as exc:
+        return exc.reason
+    return None
+
+
+def params_from_json(dataset: str, body: str | None):
+    """Defaults of ``dataset`` with the overrides in ``body`` applied."""
+    cls = PARAM_CLASSES.get(dataset)
+    if cls is None:
+        raise ParamError("unknown_key", f"unknown dataset {dataset!r}")
+    doc, defaults = _document(dataset, body), cls()
+    return replace(defaults, **{k: _coerce(v, getattr(defaults, k)) for k, v in doc.items()})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .params import TripParams, WeatherParams
-from .timefmt import as_column, as_wall_clock, strftime_to_spark, text_time_is_valid
+from .timefmt import as_column, as_wall_clock, strftime_to_spark, written_as
 
 # Ride ids: one or more Unicode letters or digits, nothing else.
 RIDE_ID_CHARS_PATTERN = r"\A[\p{L}\p{N}]+\z"
@@ -106,7 +106,8 @@ def coordinate_check(params: TripParams = TripParams(), legacy_axes: bool = Fals
 def trip_rules(df: DataFrame, params: TripParams = TripParams(), legacy_axes: bool = False) -> list[Rule]:
     """The trip rules in report order. Text times add a ``timestamps`` rule."""
     types = _time_types(df)
-    pattern = strftime_to_spark(params.expected_datetime_format)
+    texts = any(isinstance(types[c], T.StringType) for c in ("started_at", "ended_at"))
+    pattern = strftime_to_spark(params.expected_datetime_format) if texts else ""
     start = as_wall_clock("started_at", types["started_at"], pattern)
     end = as_wall_clock("ended_at", types["ended_at"], pattern)
     present = [c for c in params.columns if c in types]
@@ -116,7 +117,7 @@ def trip_rules(df: DataFrame, params: TripParams = TripParams(), legacy_axes: bo
         Rule("ride_id_chars", matches("ride_id", RIDE_ID_CHARS_PATTERN)),
         Rule("bike_type", one_of("rideable_type", params.valid_bike_types)),
     ]
-    if any(isinstance(types[c], T.StringType) for c in ("started_at", "ended_at")):
+    if texts:
         rules.append(Rule("timestamps", start.isNotNull() & end.isNotNull()))
     rules += [
         Rule("trip_order", start < end),
@@ -136,10 +137,9 @@ WEATHER_RULE_NAMES = ("complete", "temperature", "city", "timestamp")
 
 def weather_rules(df: DataFrame, params: WeatherParams = WeatherParams()) -> list[Rule]:
     types = _time_types(df)
-    pattern = strftime_to_spark(params.expected_date_time_format)
     dt_type = types["datetime"]
     if isinstance(dt_type, T.StringType):
-        time_ok = text_time_is_valid("datetime", pattern)
+        time_ok = written_as("datetime", params.expected_date_time_format)
     else:
         time_ok = F.col("datetime").isNotNull()
     present = [c for c in params.columns if c in types]

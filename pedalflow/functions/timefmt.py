@@ -7,6 +7,10 @@ fields instead of ``date_trunc``, which would turn them into zoned values.
 
 from __future__ import annotations
 
+import re
+from datetime import datetime, timedelta
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +21,8 @@ STRFTIME_TO_SPARK = {
     "y": "yy", "b": "MMM", "B": "MMMM", "a": "EEE", "A": "EEEE", "I": "hh",
     "p": "a", "j": "DDD", "f": "SSSSSS", "%": "%",
 }
+# Codes whose text a Spark pattern checks exactly.
+EXACT_CODES = set("YmdHMS%")
 
 WEEKDAY_LABELS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
@@ -82,11 +88,49 @@ def year_month(c: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", as_column(start), as_column(end))
+    micros = micros_between(start, end)
+    return (F.signum(micros) * F.floor(F.abs(micros) / 1_000_000)).cast("bigint")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", as_column(start), as_column(end))
+    """Microseconds from ``start`` to ``end`` on the wall clock, whatever the session's zone does between them."""
+    start, end = as_column(start), as_column(end)
+    return F.datediff(end, start).cast("bigint") * 86_400_000_000 + _micros_of_day(end) - _micros_of_day(start)
+
+
+def _micros_of_day(c: Column) -> Column:
+    minutes = F.hour(c) * 60 + F.minute(c)
+    return minutes.cast("bigint") * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
+def written_as(c: Column | str, fmt: str) -> Column:
+    """True when the text is what the ``%``-code format ``fmt`` writes for some real time."""
+    codes = set(re.findall("%(.)", fmt, re.DOTALL))
+    if {"Y", "m", "d"} <= codes <= EXACT_CODES:
+        return text_time_is_valid(c, strftime_to_spark(fmt))
+
+    @F.pandas_udf("boolean")
+    def written(texts: pd.Series) -> pd.Series:
+        known = {text: _some_time_writes(text, fmt) for text in texts.dropna().unique()}
+        return texts.map(known).astype("boolean")
+
+    return written(as_column(c))
+
+
+def _some_time_writes(text: str, fmt: str) -> bool:
+    """Whether some local time, which has no zone to write, gives exactly ``text`` under ``fmt``."""
+    fmt = re.sub("%([zZ%])", lambda code: "%%" if code[1] == "%" else "", fmt)
+    try:
+        found = datetime.strptime(text, fmt)
+        if found.strftime(fmt) == text:
+            return True
+    except ValueError:
+        return False
+    # Weekdays and week numbers don't settle a date by themselves: look for a day that fits. Without a
+    # year, the calendar repeats after 28 years.
+    years = [found.year] if re.search("%[YyGcxD]", fmt) else range(2000, 2028)
+    days = (datetime(year, 1, 1) + timedelta(days=n) for year in years for n in range(-3, 369))
+    return any(datetime.combine(day, found.time()).strftime(fmt) == text for day in days)
 
 
 def text_time_is_valid(c: Column | str, pattern: str) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.schemas import TRIP_COLUMNS
 from ..functions.timefmt import hour_start
-from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 # Temperatures are averaged as decimals so that ties round half away from zero on the exact mean.
@@ -34,10 +33,9 @@ def mean_rounded(*cols: str | Column) -> Column:
     return F.round(total / F.lit(len(cols)), 2).cast("double")
 
 
-def weather_by_hour(weather: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Readings narrowed to ``(_hour, _temp)``, broadcast when small enough."""
-    narrow = weather.select(hour_start("datetime").alias("_hour"), F.col("temp").alias("_temp"))
-    return broadcast_if_small(narrow, max_broadcast_rows)
+def weather_by_hour(weather: DataFrame) -> DataFrame:
+    """Readings narrowed to ``(_hour, _temp)``, so that Spark can broadcast them by size."""
+    return weather.select(hour_start("datetime").alias("_hour"), F.col("temp").alias("_temp"))
 
 
 def _lookup(trips: DataFrame, lookup: DataFrame, time_col: str, out_col: str) -> DataFrame:
@@ -48,28 +46,25 @@ def _lookup(trips: DataFrame, lookup: DataFrame, time_col: str, out_col: str) ->
     return joined.select(*[F.col(c) for c in keyed.columns], F.col(f"{name}._temp").alias(out_col)).drop(key)
 
 
-def join_start_hour(trips: DataFrame, weather: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_start_hour(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Trip columns plus ``start_temp`` of every reading in the start hour."""
-    out = _lookup(trips, weather_by_hour(weather, max_broadcast_rows), "started_at", "start_temp")
+    out = _lookup(trips, weather_by_hour(weather), "started_at", "start_temp")
     return out.select(*trips.columns, "start_temp")
 
 
-def join_end_hour(trips: DataFrame, weather: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_end_hour(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Trip columns plus ``end_temp`` of every reading in the end hour."""
-    out = _lookup(trips, weather_by_hour(weather, max_broadcast_rows), "ended_at", "end_temp")
+    out = _lookup(trips, weather_by_hour(weather), "ended_at", "end_temp")
     return out.select(*trips.columns, "end_temp")
 
 
-def trips_with_weather(trips: DataFrame, weather: DataFrame,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def trips_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """The 13 trip columns plus ``start_temp``, ``end_temp`` and ``avg_temp``.
 
     ``avg_temp`` is the mean of the two, rounded half away from zero to two
     decimals. City plays no part in the match.
     """
-    lookup = weather_by_hour(weather, max_broadcast_rows)
+    lookup = weather_by_hour(weather)
     out = _lookup(trips, lookup, "started_at", "start_temp")
     out = _lookup(out, lookup, "ended_at", "end_temp")
     return out.select(
@@ -92,23 +87,20 @@ def weather_duplicate_hours(weather: DataFrame) -> DataFrame:
             .where(F.col("readings") > 1))
 
 
-def trips_with_weather_unique_hour(trips: DataFrame, weather: DataFrame,
-                                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def trips_with_weather_unique_hour(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """As :func:`trips_with_weather`, over weather reduced to one reading per city and hour."""
     hourly = weather_one_per_hour(weather).select("name", F.col("hour").alias("datetime"), "temp")
-    return trips_with_weather(trips, hourly, max_broadcast_rows)
+    return trips_with_weather(trips, hourly)
 
 
-def weather_hours(weather: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Distinct reading hours as ``_hour``, broadcast when small enough."""
-    return broadcast_if_small(weather.select(hour_start("datetime").alias("_hour")).distinct(),
-                              max_broadcast_rows)
+def weather_hours(weather: DataFrame) -> DataFrame:
+    """Distinct reading hours as ``_hour``."""
+    return weather.select(hour_start("datetime").alias("_hour")).distinct()
 
 
-def lost_trips(trips: DataFrame, weather: DataFrame,
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lost_trips(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Trips the enrichment drops, with ``missing`` = start, end or both."""
-    hours = weather_hours(weather, max_broadcast_rows)
+    hours = weather_hours(weather)
     flagged = (trips
                .join(hours.select(F.col("_hour").alias("_sh"), F.lit(True).alias("_has_start")),
                      hour_start("started_at") == F.col("_sh"), "left")

@@ -79,6 +79,8 @@ def station_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float
                       .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x")).alias("d")).first()["d"])
             if change is not None and change < tolerance:
                 break
+        else:
+            raise RuntimeError(f"flow rank did not settle within {max_iterations} steps")
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)

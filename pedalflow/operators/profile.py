@@ -7,7 +7,9 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,36 +19,32 @@ from ..functions.timefmt import seconds_between
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys occurring in more than one row: ``rows`` and distinct full-row ``versions``.
 
-    Rows are first collapsed to distinct versions with their multiplicity, so
-    exact repeats are combined before the shuffle on the key.
+    Only the rows of repeated keys are compared as a whole.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (versions.groupBy(key)
-            .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("rows") > 1))
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    versions = df.join(repeated.select(key), key, "left_semi").select(df.columns).distinct()
+    return repeated.join(versions.groupBy(key).agg(F.count(F.lit(1)).alias("versions")), key)
 
 
 def null_profile(df: DataFrame) -> DataFrame:
-    """Per column: NULLs, NaNs (floating columns), empty strings (text columns), distinct values."""
-    aggs = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        is_float = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        is_text = isinstance(f.dataType, T.StringType)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-            (F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("bigint")).alias(f"{f.name}__nans"),
-            (F.count_if(c == "") if is_text else F.lit(0).cast("bigint")).alias(f"{f.name}__empties"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-        ]
-    totals = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(f.name).alias("column"),
-                 F.col(f"`{f.name}__nulls`").alias("nulls"), F.col(f"`{f.name}__nans`").alias("nans"),
-                 F.col(f"`{f.name}__empties`").alias("empties"),
-                 F.col(f"`{f.name}__distinct`").alias("distinct_values"))
-        for f in df.schema.fields])
-    return totals.select(F.inline(rows))
+    """Per column: NULLs, NaNs (floating columns), empty strings (text columns), distinct values.
+
+    Each column is counted by value on its own, so only that column is read and shuffled.
+    """
+    def one(field: T.StructField) -> DataFrame:
+        value, none = F.col("value"), F.lit(False)
+        is_nan = F.isnan(value) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else none
+        is_empty = value == "" if isinstance(field.dataType, T.StringType) else none
+        counts = df.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+        def rows(condition) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+        return counts.agg(rows(value.isNull()).alias("nulls"), rows(is_nan).alias("nans"),
+                          rows(is_empty).alias("empties"), F.count("value").alias("distinct_values")) \
+            .select(F.lit(field.name).alias("column"), "nulls", "nans", "empties", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(one, df.schema.fields))
 
 
 def approx_distinct(raw: DataFrame, clean: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:

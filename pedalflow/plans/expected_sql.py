@@ -61,11 +61,18 @@ ALL_WEATHER_RULES = " AND ".join(WEATHER_RULES_SQL.values())
 CLEAN_TRIPS = f"SELECT {TRIP_COLS} FROM rides WHERE {ALL_TRIP_RULES}"
 CLEAN_WEATHER = (f"SELECT name, try_strptime(datetime, '%Y-%m-%dT%H:%M:%S') AS datetime, temp "
                  f"FROM weather_hourly WHERE {ALL_WEATHER_RULES}")
-ENRICHED = (
-    "SELECT t.*, w1.temp AS start_temp, w2.temp AS end_temp, round((CAST(w1.temp AS DECIMAL(12, 6)) + CAST(w2.temp AS DECIMAL(12, 6))) * 0.5, 2)::DOUBLE AS avg_temp "
-    "FROM clean_trips t "
-    "JOIN clean_weather w1 ON date_trunc('hour', t.started_at) = date_trunc('hour', w1.datetime) "
-    "JOIN clean_weather w2 ON date_trunc('hour', t.ended_at) = date_trunc('hour', w2.datetime)")
+
+
+def _with_temperatures(trips: str, weather: str, columns: str = TRIP_COLS) -> str:
+    """Every pairing of a trip with a reading of its start hour and one of its end hour."""
+    mean = "round((start_temp::DECIMAL(12, 6) + end_temp::DECIMAL(12, 6)) * 0.5, 2)::DOUBLE"
+    return (f"SELECT {columns}, start_temp, end_temp, {mean} AS avg_temp FROM "
+            f"(SELECT *, date_trunc('hour', started_at) AS h1, date_trunc('hour', ended_at) AS h2 FROM {trips}) "
+            f"JOIN (SELECT date_trunc('hour', datetime) AS h1, temp AS start_temp FROM {weather}) USING (h1) "
+            f"JOIN (SELECT date_trunc('hour', datetime) AS h2, temp AS end_temp FROM {weather}) USING (h2)")
+
+
+ENRICHED = _with_temperatures("clean_trips", "clean_weather")
 HOURLY_WEATHER = ("SELECT name, date_trunc('hour', datetime) AS hour, round(avg(CAST(temp AS DECIMAL(12, 6))), 2)::DOUBLE AS temp "
                   "FROM clean_weather GROUP BY 1, 2")
 
@@ -120,7 +127,8 @@ DUPLICATE_RIDE_IDS = ("SELECT ride_id, sum(n) AS rows, count(*) AS versions FROM
                            "GROUP BY ride_id HAVING sum(n) > 1")
 TRIPS_WITH_WEATHER = (BASE + "SELECT * FROM enriched")
 ETL_FULL_RUN = (BASE + "SELECT * FROM enriched")
-SQL_TRANSFORM = (BASE + "SELECT * FROM enriched")
+SQL_TRANSFORM = (BASE + "SELECT start_station_id AS station_id, count(*) AS rides, min(start_temp) AS coldest, "
+                 "max(start_temp) AS warmest FROM enriched GROUP BY 1")
 JOIN_START_HOUR = (BASE + ("SELECT t.*, w.temp AS start_temp FROM clean_trips t JOIN clean_weather w "
                                "ON date_trunc('hour', t.started_at) = date_trunc('hour', w.datetime)"))
 JOIN_END_HOUR = (BASE + ("SELECT t.*, w.temp AS end_temp FROM clean_trips t JOIN clean_weather w "
@@ -208,10 +216,7 @@ WEATHER_DUPLICATE_HOURS = (BASE + (
         "AS distinct_temps FROM clean_weather GROUP BY 1, 2 HAVING count(*) > 1"))
 WEATHER_ONE_PER_HOUR = (BASE + HOURLY_WEATHER)
 TRIPS_WITH_WEATHER_UNIQUE_HOUR = (BASE + (
-        f", hw AS ({HOURLY_WEATHER}) "
-        "SELECT t.*, w1.temp AS start_temp, w2.temp AS end_temp, round((CAST(w1.temp AS DECIMAL(12, 6)) + CAST(w2.temp AS DECIMAL(12, 6))) * 0.5, 2)::DOUBLE AS avg_temp "
-        "FROM clean_trips t JOIN hw w1 ON date_trunc('hour', t.started_at) = w1.hour "
-        "JOIN hw w2 ON date_trunc('hour', t.ended_at) = w2.hour"))
+        f", hw AS ({HOURLY_WEATHER}) " + _with_temperatures("clean_trips", "(SELECT hour AS datetime, temp FROM hw)")))
 LOST_TRIPS = (BASE + (
         ", h AS (SELECT DISTINCT date_trunc('hour', datetime) AS hour FROM clean_weather), "
         "f AS (SELECT t.*, date_trunc('hour', started_at) IN (SELECT hour FROM h) AS has_s, "
@@ -272,11 +277,7 @@ _ORDERED_CLEAN = (
     "WITH r AS (SELECT *, row_number() OVER () - 1 AS pos FROM rides), "
     f"clean_trips AS (SELECT {TRIP_COLS}, pos FROM r WHERE {ALL_TRIP_RULES}), "
     f"clean_weather AS ({CLEAN_WEATHER}), "
-    "enriched AS (SELECT t.*, w1.temp AS start_temp, w2.temp AS end_temp, "
-    "round((CAST(w1.temp AS DECIMAL(12, 6)) + CAST(w2.temp AS DECIMAL(12, 6))) * 0.5, 2)::DOUBLE AS avg_temp "
-    "FROM clean_trips t "
-    "JOIN clean_weather w1 ON date_trunc('hour', t.started_at) = date_trunc('hour', w1.datetime) "
-    "JOIN clean_weather w2 ON date_trunc('hour', t.ended_at) = date_trunc('hour', w2.datetime)), "
+    f"enriched AS ({_with_temperatures('clean_trips', 'clean_weather', TRIP_COLS + ', pos')}), "
     "half AS (SELECT count(*) // 2 AS h FROM rides) ")
 _ENRICHED_COLS = TRIP_COLS + ", start_temp, end_temp, avg_temp"
 UPSERT_ENRICHED_TRIPS = _ORDERED_CLEAN + (
@@ -325,6 +326,23 @@ REPORT_BATCH = " UNION ALL ".join(
     f"SELECT '{name}' AS report, CAST({label} AS VARCHAR) AS label, CAST({value} AS DOUBLE) AS value "
     f"FROM ({sql}) AS {name}_rows" for name, sql, label, value in _REPORTS)
 
+_CURRENT = (BASE + f", current_trips AS (SELECT {TRIP_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY ride_id "
+            f"ORDER BY ended_at DESC, {TRIP_COLS}) AS place FROM clean_trips) WHERE place = 1)")
+CURRENT_TRIPS = _CURRENT + "SELECT * FROM current_trips"
+STATION_STOCK_NEED = _CURRENT + (
+    ", e AS (SELECT start_station_id AS station_id, started_at AS t, 1 AS d, 0 AS a FROM current_trips "
+    "UNION ALL SELECT end_station_id, ended_at, 0, 1 FROM current_trips), "
+    "b AS (SELECT *, t::DATE AS date, sum(a - d) OVER (PARTITION BY station_id, t::DATE ORDER BY t "
+    "RANGE UNBOUNDED PRECEDING) AS balance FROM e) "
+    "SELECT station_id, date, sum(d) AS departures, sum(a) AS arrivals, greatest(0, -min(balance)) AS bikes_needed, "
+    "greatest(0, max(balance)) AS docks_needed FROM b GROUP BY 1, 2")
+FLEET_PEAK_USE = _CURRENT + (
+    ", e AS (SELECT rideable_type AS bike_type, started_at AS t, 1 AS c FROM current_trips "
+    "UNION ALL SELECT rideable_type, ended_at, -1 FROM current_trips), "
+    "m AS (SELECT * FROM e UNION ALL SELECT DISTINCT bike_type, date_trunc('hour', t), 0 FROM e), "
+    "b AS (SELECT *, sum(c) OVER (PARTITION BY bike_type ORDER BY t RANGE UNBOUNDED PRECEDING) AS level FROM m) "
+    "SELECT bike_type, date_trunc('hour', t) AS hour, max(level) AS peak FROM b GROUP BY 1, 2")
+
 # The expected-result statement of each job, by job name.
 SQL = {name: globals()[name.upper()] for name in (
     "report_batch",
@@ -402,6 +420,9 @@ SQL = {name: globals()[name.upper()] for name in (
     "ingest_weather_csv",
     "station_hourly_profile",
     "trip_speed_outliers",
+    "current_trips",
+    "station_stock_need",
+    "fleet_peak_use",
 )}
 
 

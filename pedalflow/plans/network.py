@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import graph, stations
+from ..operators import fleet, graph, stations
+from ..session import fresh_dir
+from ..sources.tables import save_and_reload
 from .quality import clean_trips_frame
 
 
@@ -66,3 +68,18 @@ def station_hourly_profile(spark: SparkSession, tables: str) -> DataFrame:
 def trip_speed_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Clean trips faster than 40 km/h in a straight line: positions or times that cannot be right."""
     return stations.speed_outliers(clean_trips_frame(spark, tables))
+
+
+def current_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean trips with re-sent rides reduced to their latest correction."""
+    return fleet.current_trips(clean_trips_frame(spark, tables))
+
+
+def station_stock_need(spark: SparkSession, tables: str) -> DataFrame:
+    """Bikes and free docks each station must start each day with."""
+    return fleet.station_stock_need(save_and_reload(current_trips(spark, tables), fresh_dir(spark, "current_trips")))
+
+
+def fleet_peak_use(spark: SparkSession, tables: str) -> DataFrame:
+    """The most bikes in use at one moment, per bike type and hour."""
+    return fleet.fleet_peak_use(save_and_reload(current_trips(spark, tables), fresh_dir(spark, "current_trips")))

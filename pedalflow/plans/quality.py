@@ -7,10 +7,15 @@ work folder (``spark.checkpoint.dir``) and return the table as read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.params import ParamError, known_keys, params_from_json
+from ..functions.params import ParamError, document_problem, params_from_json
 from ..functions.rules import all_of, trip_rules, weather_rules
 from ..operators import cleaning, profile
 from ..operators.contracts import TRIP_CONTRACT, WEATHER_CONTRACT, schema_problems
@@ -83,12 +88,12 @@ def quarantine_trips(spark: SparkSession, tables: str) -> DataFrame:
     status = cleaning.trips_with_status(raw_trips(spark, tables))
     status = status.withColumn("status", F.when(F.size("reasons") == 0, "clean").otherwise("rejected"))
     save(status, base, partition_by=["status"])
-    return spark.read.parquet(f"{base}/status=rejected")
+    return quarantine_part(spark, base, status.schema, "rejected")
 
 
-def quarantine_clean_part(spark: SparkSession, base: str) -> DataFrame:
-    """The clean part of a table written by :func:`quarantine_trips`."""
-    return spark.read.parquet(f"{base}/status=clean").drop("reasons")
+def quarantine_part(spark: SparkSession, base: str, schema: T.StructType, status: str) -> DataFrame:
+    """The ``clean`` or ``rejected`` part of a table written by :func:`quarantine_trips`; either may be empty."""
+    return spark.read.schema(schema).parquet(base).where(F.col("status") == status).drop("status")
 
 
 # --- single-rule filters ----------------------------------------------------------
@@ -171,18 +176,17 @@ def valid_weather_timestamp(spark: SparkSession, tables: str) -> DataFrame:
 # --- rule parameters ----------------------------------------------------------------
 
 def param_set_status(param_sets: DataFrame) -> DataFrame:
-    """``(set_id, dataset, usable, reason)`` for each parameter document, in Spark.
+    """``(set_id, dataset, usable, reason)`` for each parameter document.
 
-    A body is usable when it parses as a JSON object whose keys are all known
-    for its dataset; reason is ``parse`` or ``unknown_key`` otherwise.
+    A body is usable when it is one JSON object whose keys are all known for
+    its dataset; reason is ``parse`` or ``unknown_key`` otherwise.
     """
-    doc = F.from_json(F.col("body"), "map<string,string>")
-    known = F.when(F.col("dataset") == "trips", F.array(*[F.lit(k) for k in known_keys("trips")])) \
-        .when(F.col("dataset") == "weather", F.array(*[F.lit(k) for k in known_keys("weather")])) \
-        .otherwise(F.array().cast("array<string>"))
-    unknown = F.size(F.array_except(F.map_keys(doc), known)) > 0
-    reason = F.when(doc.isNull(), "parse").when(unknown, "unknown_key")
-    return param_sets.select("set_id", "dataset", reason.isNull().alias("usable"), reason.alias("reason"))
+    @F.pandas_udf("string")
+    def problem(dataset: pd.Series, body: pd.Series) -> pd.Series:
+        return pd.Series([document_problem(d, b) for d, b in zip(dataset, body)], dtype=object)
+
+    return (param_sets.select("set_id", "dataset", problem("dataset", "body").alias("reason"))
+            .select("set_id", "dataset", F.col("reason").isNull().alias("usable"), "reason"))
 
 
 def param_set_validation(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,59 +194,49 @@ def param_set_validation(spark: SparkSession, tables: str) -> DataFrame:
     return param_set_status(read_table(spark, tables, "param_sets"))
 
 
-# Parameter documents are configuration; more than this many is refused rather than planned.
-MAX_PARAM_SETS = 10_000
+#: Parameter sets that one scan of a table counts together.
+SETS_PER_SCAN = 25
 
 
-def usable_param_sets(param_sets: DataFrame) -> list[tuple[int, str, object]]:
-    """Usable documents as ``(set_id, dataset, params)``, read on the driver as configuration."""
-    status = param_set_status(param_sets).where("usable").join(param_sets.select("set_id", "body"), "set_id")
-    rows = status.orderBy("set_id").limit(MAX_PARAM_SETS + 1).collect()
-    if len(rows) > MAX_PARAM_SETS:
-        raise ValueError(f"more than {MAX_PARAM_SETS} parameter sets")
-    out = []
-    for r in rows:
+def usable_param_sets(param_sets: DataFrame, dataset: str) -> Iterator[tuple[int, object | None]]:
+    """Usable documents of a dataset as ``(set_id, params)``; None for a value of another kind than its default."""
+    usable = param_set_status(param_sets).where("usable").select("set_id")
+    rows = param_sets.where(F.col("dataset") == dataset).join(usable, "set_id").orderBy("set_id")
+    for row in rows.select("set_id", "body").toLocalIterator():
         try:
-            out.append((r["set_id"], r["dataset"], params_from_json(r["dataset"], r["body"])))
+            yield row["set_id"], params_from_json(dataset, row["body"])
         except ParamError:
-            continue
-    return out
-
-
-def _kept_counts(df: DataFrame, sets: list, rules_for) -> DataFrame | None:
-    """kept/rejected per set in one scan: one conditional count per set."""
-    if not sets:
-        return None
-    aggs = []
-    for i, (set_id, dataset, params) in enumerate(sets):
-        if set(params.columns) != set(df.columns):
-            aggs.append(F.lit(0).cast("bigint").alias(f"_k{i}"))  # broken contract: nothing kept
-        else:
-            aggs.append(F.count_if(all_of([r.ok for r in rules_for(df, params)])).alias(f"_k{i}"))
-    totals = df.agg(F.count(F.lit(1)).alias("_n"), *aggs)
-    per_set = F.array(*[
-        F.struct(F.lit(set_id).cast("bigint").alias("set_id"), F.lit(dataset).alias("dataset"),
-                 F.col(f"_k{i}").alias("kept"))
-        for i, (set_id, dataset, _) in enumerate(sets)])
+            yield row["set_id"], None
+
+
+def _kept_counts(df: DataFrame, dataset: str, sets: list, rules_for) -> DataFrame:
+    """kept and rejected rows of each set in one scan: one conditional count per set."""
+    def kept(params):
+        if params is None or set(params.columns) != set(df.columns):
+            return F.lit(0).cast("bigint")  # a broken contract keeps nothing
+        return F.count_if(all_of([r.ok for r in rules_for(df, params)]))
+
+    totals = df.agg(F.count(F.lit(1)).alias("_n"), *(kept(params).alias(f"_k{i}") for i, (_, params) in enumerate(sets)))
+    per_set = F.array(*(F.struct(F.lit(set_id).cast("bigint").alias("set_id"), F.col(f"_k{i}").alias("kept"))
+                        for i, (set_id, _) in enumerate(sets)))
     return (totals.select("_n", F.inline(per_set))
-            .select("set_id", "dataset", "kept", (F.col("_n") - F.col("kept")).alias("rejected")))
+            .select("set_id", F.lit(dataset).alias("dataset"), "kept", (F.col("_n") - F.col("kept")).alias("rejected")))
 
 
 def clean_custom_params(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows kept and rejected by trip or weather cleaning under each usable parameter set."""
-    sets = usable_param_sets(read_table(spark, tables, "param_sets"))
-    trips = [s for s in sets if s[1] == "trips"]
-    weather = [s for s in sets if s[1] == "weather"]
-    parts = [p for p in (
-        _kept_counts(raw_trips(spark, tables), trips, trip_rules),
-        _kept_counts(raw_weather(spark, tables), weather, weather_rules),
-    ) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], "set_id bigint, dataset string, kept bigint, rejected bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows kept and rejected by trip or weather cleaning under each usable parameter set.
+
+    A set with other columns than the table's, or with a value of another kind
+    than its default, keeps nothing.
+    """
+    param_sets = read_table(spark, tables, "param_sets")
+    parts = [spark.createDataFrame([], "set_id bigint, dataset string, kept bigint, rejected bigint")]
+    for dataset, df, rules_for in (("trips", raw_trips(spark, tables), trip_rules),
+                                   ("weather", raw_weather(spark, tables), weather_rules)):
+        sets = list(usable_param_sets(param_sets, dataset))
+        parts += [_kept_counts(df, dataset, sets[i:i + SETS_PER_SCAN], rules_for)
+                  for i in range(0, len(sets), SETS_PER_SCAN)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --- profiles -------------------------------------------------------------------------

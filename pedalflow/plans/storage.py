@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from importlib import resources
+from pathlib import Path
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.rules import Rule
-from ..functions.timefmt import calendar_date
+from ..functions.rules import Rule, all_of, trip_rules
+from ..functions.timefmt import calendar_date, hour_start
 from ..operators import cleaning, enrich
 from ..operators.contracts import Contract, conform, require_contract
 from ..session import fresh_dir
 from ..sources import exports, sinks
+from ..sources.stores import Catalog, Database, Folder, Store
 from ..sources.tables import (read_table, read_table_in_order, register_views, save, save_and_reload,
                               with_position, with_split_location)
 from .quality import clean_trips_frame, clean_weather_frame, raw_trips, raw_weather
@@ -43,6 +44,32 @@ def late_trip_lines(spark: SparkSession, tables: str) -> DataFrame:
     return exports.late_rows(exports.trip_rows(export_lines(spark, tables), keep_file=True))
 
 
+def trip_file_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What became of the lines of each export file: malformed, rejected, clean, and clean without weather.
+
+    Files with a bad header are not read further and have NULL counts.
+    """
+    lines = export_lines(spark, tables)
+    files = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("lines"))
+    files = files.join(exports.header_contract(lines).select("file_name", F.col("ok").alias("header_ok")), "file_name", "left")
+    malformed = exports.malformed_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("malformed"))
+    trips = exports.trip_rows(lines, keep_file=True).drop("line_no")
+    passes = all_of([rule.ok for rule in trip_rules(trips.drop("file_name"))])
+    trips = cleaning.parse_trip_times(trips.withColumn("clean", passes)).select("file_name", "clean", "started_at", "ended_at")
+    hours = enrich.weather_hours(clean_weather_frame(spark, tables))
+    for column in ("started_at", "ended_at"):
+        known = hours.select(F.col("_hour").alias(f"{column}_hour"))
+        trips = trips.join(known, hour_start(column) == F.col(f"{column}_hour"), "left")
+    lost = F.col("started_at_hour").isNull() | F.col("ended_at_hour").isNull()
+    counts = trips.groupBy("file_name").agg(
+        F.count_if(~F.col("clean")).alias("rejected"), F.count_if("clean").alias("clean"),
+        F.count_if(F.col("clean") & lost).alias("no_weather"))
+    joined = files.join(malformed, "file_name", "left").join(counts, "file_name", "left")
+    ok = F.coalesce("header_ok", F.lit(False))
+    return joined.select("file_name", ok.alias("header_ok"), "lines", *(
+        F.when(ok, F.coalesce(c, F.lit(0))).alias(c) for c in ("malformed", "rejected", "clean", "no_weather")))
+
+
 @dataclass
 class IngestResult:
     rows: DataFrame
@@ -110,17 +137,13 @@ def sink_save_modes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def partitioned_clean_trips(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean trips written by start date in two batches, the first written twice.
-
-    Each batch replaces only the dates it contains, so the second write of
-    the first batch changes nothing.
-    """
+    """Clean trips written by start date in two batches, each replacing only the dates it contains."""
     clean = save_and_reload(clean_trips_frame(spark, tables), fresh_dir(spark, "clean_trips"))
     dated = clean.withColumn("ride_date", calendar_date("started_at"))
     early = dated.where(F.dayofmonth("ride_date") <= 15)
     late = dated.where(F.dayofmonth("ride_date") > 15)
     path = fresh_dir(spark, "trips_by_date")
-    for batch in (early, late, early):
+    for batch in (early, late):
         sinks.write_date_partitions(batch, path, "ride_date")
     return (spark.read.parquet(path).groupBy("ride_date").agg(F.count(F.lit(1)).alias("rows"))
             .orderBy("ride_date"))
@@ -141,11 +164,8 @@ def upsert_enriched_trips(spark: SparkSession, tables: str) -> DataFrame:
     save(enrich.trips_with_weather(cleaning.clean_trips(first), weather), target_path)
     updates = save_and_reload(enrich.trips_with_weather(cleaning.clean_trips(second), weather),
                               fresh_dir(spark, "enriched_updates"))
-    merged_path = fresh_dir(spark, "enriched_v2")
-    save(sinks.merge_replacing_keys(spark.read.parquet(target_path), updates, "ride_id"), merged_path)
-    again_path = fresh_dir(spark, "enriched_v3")
-    save(sinks.merge_replacing_keys(spark.read.parquet(merged_path), updates, "ride_id"), again_path)
-    return spark.read.parquet(again_path)
+    merged = sinks.merge_replacing_keys(spark.read.parquet(target_path), updates, "ride_id")
+    return save_and_reload(merged, fresh_dir(spark, "enriched_v2"))
 
 
 def weather_upsert(spark: SparkSession, tables: str) -> DataFrame:
@@ -174,38 +194,57 @@ def clean_and_save(df: DataFrame, contract: Contract, rules: Sequence[Rule], pat
 
 def clean_table(spark: SparkSession, tables: str) -> DataFrame:
     """The general cleaner applied to the trips with the trip contract and rules."""
-    from ..functions.rules import trip_rules
     from ..operators.contracts import TRIP_CONTRACT
     rides = raw_trips(spark, tables)
     return clean_and_save(rides, TRIP_CONTRACT, trip_rules(rides), fresh_dir(spark, "clean_table"))
 
 
-def run_sql_file(spark: SparkSession, views: Mapping[str, DataFrame], sql_text: str, target: str,
+def run_sql_file(spark: SparkSession, views: Mapping[str, DataFrame], path: str, store: Store, table: str,
                  mode: str = "error") -> DataFrame:
-    """Register ``views``, run one SQL statement and save its result at ``target``."""
+    """Register ``views``, run the one SQL statement in the file at ``path`` and save its result as ``table``."""
     register_views(spark, views)
-    return save_and_reload(spark.sql(sql_text), target, mode)
+    return store.save(spark.sql(Path(path).read_text(encoding="utf-8")), table, mode)
 
 
 def packaged_sql(name: str) -> str:
-    """The text of a SQL file shipped in the package's ``sql`` folder."""
-    return resources.files("pedalflow.plans").joinpath("sql", name).read_text()
+    """The path of a SQL file shipped with the package."""
+    return str(Path(__file__).parent / "sql" / name)
 
 
 def sql_transform(spark: SparkSession, tables: str) -> DataFrame:
-    """The weather enrichment written as SQL over the clean tables registered as views."""
-    views = {"trips_clean": clean_trips_frame(spark, tables), "weather_clean": clean_weather_frame(spark, tables)}
-    return run_sql_file(spark, views, packaged_sql("enrich_trips.sql"), fresh_dir(spark, "sql_transform"))
+    """Temperatures at each station's departures, by a SQL file over the enriched trips, as a named table."""
+    views = {"trips_enriched": enrich.trips_with_weather(clean_trips_frame(spark, tables), clean_weather_frame(spark, tables))}
+    name = f"station_temperatures_{uuid.uuid4().hex[:10]}"
+    return run_sql_file(spark, views, packaged_sql("station_temperatures.sql"), Catalog(), name)
 
 
-def etl_full_run(spark: SparkSession, tables: str, mode: str = "error", out: str | None = None) -> DataFrame:
-    """Land raw trips and weather, clean both, enrich, writing five tables; return the enriched one.
+def run_batch(trips: DataFrame, weather: DataFrame, store: Store, mode: str = "error",
+              statement: str | None = None, enriched: str = "enriched_trips") -> DataFrame:
+    """Land raw trips and weather, clean both and enrich, each stage from the tables of the one before.
 
-    A failed stage raises and later stages do not run.
+    Five tables are written to ``store``; the last, named ``enriched``, is
+    returned. Text times of trips are parsed, and trips whose times are not
+    real go. ``statement`` is the path of the enriching SQL file, which sees
+    ``trips_clean`` and ``weather_clean``. A failed stage raises and later
+    stages do not run.
     """
-    out = (out or fresh_dir(spark, "etl")).rstrip("/")
-    trips_raw = save_and_reload(raw_trips(spark, tables), f"{out}/raw_trips", mode)
-    weather_raw = save_and_reload(raw_weather(spark, tables), f"{out}/raw_weather", mode)
-    trips = save_and_reload(cleaning.clean_trips(trips_raw), f"{out}/clean_trips", mode)
-    weather = save_and_reload(cleaning.clean_weather(weather_raw), f"{out}/clean_weather", mode)
-    return save_and_reload(enrich.trips_with_weather(trips, weather), f"{out}/enriched_trips", mode)
+    trips = store.save(trips, "raw_trips", mode)
+    weather = store.save(weather, "raw_weather", mode)
+    trips = store.save(cleaning.parse_trip_times(cleaning.clean_trips(trips)), "clean_trips", mode)
+    weather = store.save(cleaning.clean_weather(weather), "clean_weather", mode)
+    if statement is None:
+        return store.save(enrich.trips_with_weather(trips, weather), enriched, mode)
+    views = {"trips_clean": trips, "weather_clean": weather}
+    return run_sql_file(trips.sparkSession, views, statement, store, enriched, mode)
+
+
+def etl_full_run(spark: SparkSession, tables: str, mode: str = "error", out: str | None = None) -> DataFrame:
+    """The whole batch over the landed raw tables, written as Parquet; returns the enriched trips."""
+    return run_batch(raw_trips(spark, tables), raw_weather(spark, tables), Folder(out or fresh_dir(spark, "etl")), mode)
+
+
+def database_etl_run(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole batch from export-file lines and weather through an in-memory database that only this process sees."""
+    database = Database(f"jdbc:derby:memory:pedalflow_{uuid.uuid4().hex[:10]};create=true")
+    return run_batch(exports.trip_rows(export_lines(spark, tables)), raw_weather(spark, tables), database,
+                     statement=packaged_sql("enrich_trips.sql"))

@@ -56,8 +56,7 @@ def with_position(located: DataFrame, column: str = "_order") -> DataFrame:
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_file", "_block", "_first",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    from ..operators.sizing import broadcast_if_small
-    return (tagged.join(broadcast_if_small(splits), ["_file", "_block"])
+    return (tagged.join(splits, ["_file", "_block"])
             .select(*cols, (F.col("_offset") + F.col("_id") - F.col("_first")).alias(column)))
 
 

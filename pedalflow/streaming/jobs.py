@@ -18,6 +18,7 @@ from ..functions.schemas import TRIP_SCHEMA
 from ..functions.timefmt import hour_start
 from ..operators import cleaning, enrich
 from ..sources import exports
+from ..sources.tables import save, save_and_reload
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -36,14 +37,27 @@ def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
 # --- export files -------------------------------------------------------------------
 
 def _ingest_batch(target: str):
+    """Write a batch's trip rows, and how many each of its files gave, to folders of their own."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = exports.trip_rows(exports.lines_with_numbers(batch), keep_file=True).drop("line_no")
-        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        lines = exports.lines_with_numbers(batch)
+        rows = save_and_reload(exports.trip_rows(lines, keep_file=True).drop("line_no"),
+                               f"{_rows(target)}/batch_id={batch_id}", "overwrite")
+        loaded = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
+        files = exports.header_contract(lines).where("ok").select("file_name").join(loaded, "file_name", "left")
+        save(files.fillna(0, "rows_loaded"), f"{_files(target)}/batch_id={batch_id}", "overwrite")
     return write
 
 
+def _rows(target: str) -> str:
+    return f"{target.rstrip('/')}/rows"
+
+
+def _files(target: str) -> str:
+    return f"{target.rstrip('/')}/files"
+
+
 def ingest_export_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                         max_files_per_trigger: int = 1, available_now: bool = True,
+                         max_files_per_trigger: int = 1_000, available_now: bool = True,
                          processing_time: str | None = None) -> StreamingQuery:
     """Append the trip rows of export files landing in ``landing`` to the raw table ``target``.
 
@@ -51,9 +65,9 @@ def ingest_export_stream(spark: SparkSession, landing: str, target: str, checkpo
     and writes them to the batch's own folder; the checkpoint records which
     files are done.
     """
-    stream = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger)
-              .text(landing)
-              .select(F.col("_metadata.file_name").alias("file_name"),
+    raw = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger)
+           .text(landing))
+    stream = (raw.select(exports.export_name(raw).alias("file_name"),
                       F.col("_metadata.file_path").alias("_path"),
                       F.col("_metadata.file_block_start").alias("_block"),
                       F.col("value").alias("line")))
@@ -63,11 +77,12 @@ def ingest_export_stream(spark: SparkSession, landing: str, target: str, checkpo
 
 def raw_trip_table(spark: SparkSession, target: str) -> DataFrame:
     """The raw trip rows written by :func:`ingest_export_stream` (provenance columns dropped)."""
-    return spark.read.parquet(target).drop("batch_id", "file_name")
+    return spark.read.parquet(_rows(target)).drop("batch_id", "file_name")
 
 
 def loaded_files(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    """Each loaded file and its rows, files without a data line included."""
+    return spark.read.parquet(_files(target)).select("file_name", "rows_loaded")
 
 
 # --- trips --------------------------------------------------------------------------
@@ -118,8 +133,9 @@ def enrich_trip_stream(spark: SparkSession, source: str, weather: DataFrame, tar
 
 
 def _replace_table(target: str):
+    """Keep the results of the two newest batches, so readers have a whole one while the next is written."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        save(batch.withColumn("batch_id", F.lit(batch_id)), f"{target.rstrip('/')}/slot={batch_id % 2}", "overwrite")
     return write
 
 
@@ -127,7 +143,7 @@ def latest_result(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete result written by a running-count query."""
     df = spark.read.parquet(target)
     newest = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == newest).drop("batch_id")
+    return df.where(F.col("batch_id") == newest).drop("batch_id", "slot")
 
 
 def hourly_ride_stream(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -37,7 +37,7 @@ def test_large_weather_falls_back_to_a_shuffle_join(spark, data_dir):
     weather = cleaning.clean_weather(read_table(spark, folder, "weather_hourly"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = enrich.trips_with_weather(trips, weather, max_broadcast_rows=10)
+        df = enrich.trips_with_weather(trips, weather)
         assert "BroadcastHashJoin" not in plan_text(df)
         assert df.count() == enrich.trips_with_weather(trips, weather).count()
     finally:
