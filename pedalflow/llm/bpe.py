@@ -22,7 +22,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
@@ -30,9 +30,9 @@ from tokenizers import Tokenizer
 #: Words in the table that every task holds, and their greatest length.
 TABLE_WORDS, TABLE_CHARS = 100_000, 64
 #: Further words that a task remembers before it starts anew.
-TASK_WORDS = 200_000
+TASK_WORDS = 100_000
 #: Texts whose words are looked up together.
-BATCH_TEXTS = 500
+BATCH_TEXTS = 200
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A space between two characters that are no white space, where words part.
 _PARTS = re.compile(r"(?<=\S) (?=\S)")
@@ -87,9 +87,9 @@ def word_table(texts: DataFrame, definition: str) -> dict[str, bytes]:
             for text in batch["text"].to_pylist():
                 if text:
                     seen.update(islice(words_of(text), 1, None))
-            if len(seen) > TASK_WORDS:
-                yield counted(seen)
-                seen = Counter()
+                if len(seen) > TASK_WORDS:
+                    yield counted(seen)
+                    seen = Counter()
         yield counted(seen)
 
     def counted(seen: Counter[str]) -> pa.RecordBatch:
@@ -167,11 +167,21 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def decimal_digest(ids: Column) -> Column:
-    """SHA-256 in lower-case hex of packed ids written as decimals joined by commas."""
-    @F.pandas_udf("string")
-    def digest(batch: pd.Series) -> pd.Series:
-        texts = (",".join(map(str, np.frombuffer(packed, dtype="<u4").tolist())) for packed in batch)
-        return pd.Series([hashlib.sha256(text.encode()).hexdigest() for text in texts], dtype=object)
+def round_trip_digests(encoded: DataFrame, definition: str) -> DataFrame:
+    """``encoded`` with ``ids_sha256`` of the packed ``ids`` as decimals joined by commas, and ``decoded_sha256`` of their text.
+
+    Only the digests leave the task, so decoded texts are held one at a time.
+    """
+    @F.pandas_udf("ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces = Pieces(definition)
+        for batch in batches:
+            yield pd.DataFrame([_digests(np.frombuffer(ids or b"", dtype="<u4"), pieces) for ids in batch],
+                               columns=["ids_sha256", "decoded_sha256"])
+
+    return encoded.withColumn("_digests", digests("ids")).select(*encoded.columns, "_digests.*")
+
 
-    return digest(ids)
+def _digests(ids: np.ndarray, pieces: Pieces) -> tuple[str, str]:
+    decimals = ",".join(map(str, ids.tolist()))
+    return hashlib.sha256(decimals.encode()).hexdigest(), hashlib.sha256(pieces.decode(ids).encode()).hexdigest()

@@ -43,9 +43,8 @@ def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     definition = bpe.tokenizer_definition()
     encoded = bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), definition)
-    return (bpe.decode_ids(encoded.select("doc_id", "ids"), definition)
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    bpe.decimal_digest(F.col("ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    return (bpe.round_trip_digests(encoded.select("doc_id", "ids"), definition)
+            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Token ids, packing, shards and URL rules on small invented rows."""
 
+import hashlib
 import random
 import struct
 import zlib
@@ -27,10 +28,12 @@ def texts():
 def test_ids_equal_the_tokenizer_and_decode_to_the_text(spark, definition, texts):
     tokenizer = bpe.load_tokenizer(definition)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", F.lit("taken"))
-    got = bpe.decode_ids(bpe.encode_texts(rows, definition), definition).collect()
+    got = bpe.round_trip_digests(bpe.decode_ids(bpe.encode_texts(rows, definition), definition), definition).collect()
     for row in got:
+        assert row.decoded_sha256 == hashlib.sha256(row.decoded.encode()).hexdigest()
         expected = tokenizer.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == expected
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, expected)).encode()).hexdigest()
         assert row.decoded == tokenizer.decode(expected, skip_special_tokens=False) == (row.text or "")
 
 
