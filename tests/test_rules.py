@@ -154,13 +154,15 @@ def test_parameter_sets_count_like_cleaning_with_those_parameters(spark, data_di
     folder = os.path.join(data_dir, "sf0.001")
     got = {r["set_id"]: (r["dataset"], r["kept"], r["rejected"])
            for r in quality.clean_custom_params(spark, folder).collect()}
-    sets = quality.usable_param_sets(read_table(spark, folder, "param_sets"))
+    documents = read_table(spark, folder, "param_sets")
+    sets = [(set_id, dataset, params) for dataset in ("trips", "weather")
+            for set_id, params in quality.usable_param_sets(documents, dataset)]
     assert set(got) == {s for s, _, _ in sets}
     rides, weather = read_table(spark, folder, "rides"), read_table(spark, folder, "weather_hourly")
     for set_id, dataset, params in sets:
         table = rides if dataset == "trips" else weather
         clean = cleaning.clean_trips if dataset == "trips" else cleaning.clean_weather
-        kept = clean(table, params).count()
+        kept = clean(table, params).count() if params else 0
         assert got[set_id] == (dataset, kept, table.count() - kept)
 
 
@@ -174,3 +176,45 @@ def test_text_times_are_parsed_in_the_declared_form(spark):
     assert [r["started_at"] for r in cleaning.clean_trips(df).collect()] == ["2024-01-01 09:00:00"]
     reasons = [r["reasons"] for r in cleaning.rejected_trips(df).collect()]
     assert all(r[0] == "timestamps" for r in reasons) and len(reasons) == 4
+
+
+def test_parameter_documents_are_strict_json():
+    from pedalflow.functions.params import document_problem
+    bodies = {'{"min_temp": 10}': None, "{}": None, '{"min_temp": null}': None, '{"min_temp": "10"}': None,
+              "{'min_temp': 10}": "parse", '{"min_temp": 10} x': "parse", '{"min_temp": NaN}': "parse", "[]": "parse",
+              "": "parse", '{"Min_temp": 10}': "unknown_key"}
+    assert {body: document_problem("weather", body) for body in bodies} == bodies
+    assert document_problem("weather", None) == "parse"
+
+
+def test_no_parameter_set_affects_another(spark, tmp_path):
+    from pedalflow.plans import quality
+    spark.createDataFrame([("nyc", "Jun 03, 2025", 50.0), ("nyc", "2025-06-03", 50.0)],
+                          "name string, datetime string, temp double").write.parquet(str(tmp_path / "weather_hourly.parquet"))
+    spark.createDataFrame([], "ride_id string").write.parquet(str(tmp_path / "rides.parquet"))
+    bodies = ['{"expected_date_time_format": "%b %d, %Y"}', '{"expected_date_time_format": "%Y-%m-%d%z"}', '{"min_temp": "10"}',
+              '{"min_temp": null}', '{"columns": ["temp"]}', '{"min_temp": 60, "expected_date_time_format": "%Y-%m-%d"}']
+    spark.createDataFrame([(i, "weather", b) for i, b in enumerate(bodies)],
+                          "set_id long, dataset string, body string").write.parquet(str(tmp_path / "param_sets.parquet"))
+    got = sorted((r.set_id, r.kept, r.rejected) for r in quality.clean_custom_params(spark, str(tmp_path)).collect())
+    assert got == [(0, 1, 1), (1, 1, 1), (2, 0, 2), (3, 0, 2), (4, 0, 2), (5, 0, 2)]
+
+
+def test_formats_pass_what_they_write():
+    from pedalflow.functions.timefmt import _some_time_writes
+    good = [("Tuesday 14", "%A %H"), ("03/06/25", "%d/%m/%y"), ("02:05 PM", "%I:%M %p"), ("2025-22", "%Y-%U"), ("154", "%j"), ("5%", "%w%%")]
+    assert all(_some_time_writes(text, fmt) for text, fmt in good)
+    assert not any(_some_time_writes(text, fmt) for text, fmt in [("3/6/25", "%d/%m/%y"), ("tuesday", "%A"), ("2025-02-30", "%Y-%m-%d")])
+
+
+def test_quarantine_with_one_side_or_both_empty(spark, data_dir, tmp_path):
+    import os
+
+    from pedalflow.plans import quality
+    from pedalflow.sources.tables import read_table
+    rides = read_table(spark, os.path.join(data_dir, "sf0.001"), "rides")
+    parts = {"clean": cleaning.clean_trips(rides), "rejected": cleaning.rejected_trips(rides).drop("reasons"), "none": rides.limit(0)}
+    for name, part in parts.items():
+        part.write.parquet(str(tmp_path / name / "rides.parquet"))
+        expected = part.count() if name == "rejected" else 0
+        assert quality.quarantine_trips(spark, str(tmp_path / name)).count() == expected
