@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import math
+import random
 import os
 
 import pytest
@@ -94,9 +95,37 @@ def test_models_report_held_out_results(spark, folder):
     assert metrics["test_rows"] > 0 and 0 <= metrics["accuracy"] <= 1 and 0 <= metrics["area_under_roc"] <= 1
     assert metrics["accuracy"] >= metrics["majority_baseline"] - 0.05
     duration = {r["metric"]: r["value"] for r in learning.ride_duration_model(spark, folder).collect()}
-    assert math.isfinite(duration["rmse_minutes"]) and duration["test_rows"] > 0
+    assert math.isfinite(duration["rmse_log_minutes"]) and duration["test_rows"] > 0
     clusters = learning.station_location_clusters(spark, folder).collect()
     assert len({r["station_id"] for r in clusters}) == len(clusters)
     assert {r["cluster"] for r in clusters} <= set(range(6))
     forecast = learning.hourly_demand_forecast(spark, folder).collect()
     assert forecast and all(r["forecast"] >= 0 for r in forecast)
+
+
+def test_models_beat_simple_baselines_on_data_with_a_signal(spark):
+    # Invented trips: members ride in the morning; long rides start at station B; A is busy at 8, B quiet.
+    from pedalflow.operators import learning as models
+    rng = random.Random(1)
+    rows = []
+    for day in range(40):
+        for n in range(14):
+            member, slow = n % 2 == 0, n % 7 == 3
+            start = dt.datetime(2025, 5, 1) + dt.timedelta(days=day, hours=8 if member else 17, minutes=rng.randint(0, 59))
+            minutes = rng.uniform(50, 70) if slow else rng.uniform(8, 12)
+            station = "B" if slow else "A"
+            rows.append((station, "C", start, start + dt.timedelta(minutes=minutes), "classic_bike", "member" if member else "casual",
+                         60.0, 40.7, -74.0 if n else 40.0, 40.8, -74.1))
+    trips = spark.createDataFrame(rows, "start_station_id string, end_station_id string, started_at timestamp_ntz, "
+                                  "ended_at timestamp_ntz, rideable_type string, member_casual string, avg_temp double, "
+                                  "start_lat double, start_lng double, end_lat double, end_lng double").cache()
+    rider = {r.metric: r.value for r in models.rider_type_classifier(trips).collect()}
+    assert rider["accuracy"] > 0.95 > rider["majority_baseline"]
+    assert {r.metric: r.value for r in models.ride_duration_model(trips).collect()}["r2"] > 0.8
+    weather = spark.createDataFrame([("nyc", dt.datetime(2025, 5, 1), 60.0)], "name string, hour timestamp_ntz, temp double")
+    forecast = models.hourly_demand_forecast(trips, weather).collect()
+    assert len(forecast) > 300 and any(r.rides == 0 for r in forecast)
+    mean = sum(r.rides for r in forecast) / len(forecast)
+    assert sum((r.rides - r.forecast) ** 2 for r in forecast) < 0.8 * sum((r.rides - mean) ** 2 for r in forecast)
+    centres = {r.station_id: (r.lat, r.lng) for r in models.station_centres(trips).collect()}
+    assert centres["A"] == (40.7, -74.0)
