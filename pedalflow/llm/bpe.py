@@ -16,7 +16,7 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -24,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
@@ -61,6 +62,8 @@ class WordIds:
     """Packed little-endian 32-bit ids of words with a space before them, each encoded once."""
 
     def __init__(self, definition: str, table: dict[str, bytes]) -> None:
+        # Spark runs the tasks side by side; threads within one would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.table, self.known = load_tokenizer(definition), table, dict(table)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
@@ -144,16 +147,27 @@ def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
     ``definition`` is the content of a tokenizer file. A null or empty text has
     no ids. Other columns stay as they are; one called ``ids`` is replaced.
     """
+    kept = documents.drop("ids")
+    schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.BinaryType())])
+    return _with_ids(kept, definition, lambda: _append_ids, schema)
+
+
+def _append_ids(rows: pa.RecordBatch, packed: list[bytes]) -> pa.RecordBatch:
+    return rows.append_column("ids", pa.array(packed, pa.binary()))
+
+
+def _with_ids(documents: DataFrame, definition: str, make: Callable, schema: T.StructType | str) -> DataFrame:
+    """Encode ``text`` a few rows at a time; a function that ``make`` gives each task turns rows and ids into the result."""
     table = documents.sparkSession.sparkContext.broadcast(word_table(documents, definition))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = WordIds(definition, table.value)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, finish = WordIds(definition, table.value), make()
         for batch in batches:
-            parts = (batch.iloc[i:i + BATCH_TEXTS] for i in range(0, len(batch), BATCH_TEXTS))
-            yield pd.Series([packed for part in parts for packed in ids.encode(part)], dtype=object)
+            for start in range(0, len(batch), BATCH_TEXTS):
+                rows = batch.slice(start, BATCH_TEXTS)
+                yield finish(rows, known.encode(rows["text"].to_pylist()))
 
-    return documents.withColumn("ids", encode("text"))
+    return documents.mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
@@ -167,19 +181,24 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def round_trip_digests(encoded: DataFrame, definition: str) -> DataFrame:
-    """``encoded`` with ``ids_sha256`` of the packed ``ids`` as decimals joined by commas, and ``decoded_sha256`` of their text.
+def round_trip_digests(documents: DataFrame, definition: str) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of each text, encoded and decoded in one go.
 
-    Only the digests leave the task, so decoded texts are held one at a time.
+    The digests are those of the ids as decimals joined by commas and of the
+    text that the ids stand for. Only they leave the task.
     """
-    @F.pandas_udf("ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def digests() -> Callable:
         pieces = Pieces(definition)
-        for batch in batches:
-            yield pd.DataFrame([_digests(np.frombuffer(ids or b"", dtype="<u4"), pieces) for ids in batch],
-                               columns=["ids_sha256", "decoded_sha256"])
 
-    return encoded.withColumn("_digests", digests("ids")).select(*encoded.columns, "_digests.*")
+        def finish(rows: pa.RecordBatch, packed: list[bytes]) -> pa.RecordBatch:
+            found = [_digests(np.frombuffer(ids, dtype="<u4"), pieces) for ids in packed]
+            return pa.RecordBatch.from_pydict({
+                "doc_id": rows["doc_id"], "n_tokens": pa.array([len(ids) // 4 for ids in packed], pa.int64()),
+                "ids_sha256": pa.array([a for a, _ in found], pa.string()), "decoded_sha256": pa.array([b for _, b in found], pa.string())})
+        return finish
+
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    return _with_ids(rows, definition, digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def _digests(ids: np.ndarray, pieces: Pieces) -> tuple[str, str]:

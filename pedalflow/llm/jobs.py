@@ -41,10 +41,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    definition = bpe.tokenizer_definition()
-    encoded = bpe.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), definition)
-    return (bpe.round_trip_digests(encoded.select("doc_id", "ids"), definition)
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256"))
+    return bpe.round_trip_digests(read_table(spark, folder, "documents"), bpe.tokenizer_definition())
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

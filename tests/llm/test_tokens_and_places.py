@@ -28,12 +28,14 @@ def texts():
 def test_ids_equal_the_tokenizer_and_decode_to_the_text(spark, definition, texts):
     tokenizer = bpe.load_tokenizer(definition)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", F.lit("taken"))
-    got = bpe.round_trip_digests(bpe.decode_ids(bpe.encode_texts(rows, definition), definition), definition).collect()
+    got = bpe.decode_ids(bpe.encode_texts(rows, definition), definition).collect()
+    digests = {r.doc_id: r for r in bpe.round_trip_digests(rows, definition).collect()}
+    assert len(got) == len(digests) == len(texts)
     for row in got:
-        assert row.decoded_sha256 == hashlib.sha256(row.decoded.encode()).hexdigest()
+        assert digests[row.doc_id].decoded_sha256 == hashlib.sha256(row.decoded.encode()).hexdigest()
         expected = tokenizer.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == expected
-        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, expected)).encode()).hexdigest()
+        assert digests[row.doc_id].n_tokens == len(expected) and digests[row.doc_id].ids_sha256 == hashlib.sha256(",".join(map(str, expected)).encode()).hexdigest()
         assert row.decoded == tokenizer.decode(expected, skip_special_tokens=False) == (row.text or "")
 
 
