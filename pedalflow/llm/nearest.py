@@ -24,6 +24,8 @@ from .vectors import usable_vectors
 
 #: The classifier is fitted on at most this many vectors, taken in order of a hash of their id.
 SAMPLE = 8_000
+#: Vectors of the sample that are compared with all of it at once, which bounds the driver's memory.
+FIT_ROWS = 500
 #: Parts are 2 ** DEPTH.
 DEPTH = 4
 #: Share of the sample's true neighbours that routing has to reach.
@@ -46,9 +48,7 @@ class Router:
 
 def fit_router(sample: np.ndarray, k: int) -> Router:
     """Learn the parts from a sample and measure how many a query must visit."""
-    products = sample @ sample.T
-    np.fill_diagonal(products, -np.inf)
-    near = np.argpartition(-products, min(k, len(sample) - 2), axis=1)[:, :k]
+    near = np.concatenate([_nearest_of(sample, first, k) for first in range(0, len(sample), FIT_ROWS)])
     parts = np.zeros(len(sample), dtype=np.int64)
     for _ in range(DEPTH):
         halves = np.zeros(len(sample), dtype=np.int64)
@@ -65,6 +65,14 @@ def fit_router(sample: np.ndarray, k: int) -> Router:
     return Router(router.weights, int(np.searchsorted(reached, TARGET) + 1))
 
 
+def _nearest_of(sample: np.ndarray, first: int, k: int) -> np.ndarray:
+    """The k nearest others of ``FIT_ROWS`` vectors from ``first`` on."""
+    products = sample[first:first + FIT_ROWS] @ sample.T
+    own = np.arange(len(products))
+    products[own, first + own] = -np.inf
+    return np.argpartition(products, -k, axis=1)[:, -k:]
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
