@@ -70,7 +70,7 @@ def _nearest_of(sample: np.ndarray, first: int, k: int) -> np.ndarray:
     products = sample[first:first + FIT_ROWS] @ sample.T
     own = np.arange(len(products))
     products[own, first + own] = -np.inf
-    return np.argpartition(products, -k, axis=1)[:, -k:]
+    return np.argpartition(products, -k, axis=1)[:, -k:].copy()  # not a view that keeps the whole array
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
