@@ -1,15 +1,19 @@
-"""Removing passages that repeat, as runs of consecutive sentences.
-
-From each sentence on, the shortest run of at least ``MIN_SENTENCES`` sentences
-and ``MIN_WORDS`` words is hashed. Of each hash that occurs more than once over
-all documents the first occurrence stays, by doc_id and then position, and the
-sentences that any later occurrence covers are cut out.
+"""Removing passages that repeat, as runs of consecutive sentences or parts of sentences.
+
+Sentences of more than ``LONG`` words are split further, at places that the words
+around them decide alone, so a passage is split alike wherever it stands. From
+each part on, the shortest run of at least ``MIN_PARTS`` parts and ``MIN_PART_WORDS``
+words is hashed, or, if it is shorter, that of at least ``MIN_SENTENCES`` whole
+sentences and ``MIN_WORDS`` words. Any 50 words in a row hold such a run. Of each
+hash that occurs more than once over all documents the first occurrence stays, by
+doc_id and then position, and what any later occurrence covers is cut out.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +26,12 @@ from .hashing import mix
 from .shared import written
 
 MIN_SENTENCES, MIN_WORDS = 2, 10
+MIN_PARTS, MIN_PART_WORDS = 2, 15
+#: Longer sentences are split before the word with the least checksum of any ``NEAR`` words in a row.
+LONG, NEAR = 11, 7
 #: A sentence ends with its mark, closing signs and the white space after them, or with a line.
 _END = re.compile(r"[.!?][^\w\s]*\s+|\n\s*")
+_TOKEN = re.compile(r"\S+")
 _FACTOR = 0x9E3779B97F4A7C15
 _WORD = (1 << 64) - 1
 
@@ -34,8 +42,35 @@ def sentences(text: str) -> list[str]:
     return [text[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
-def sentence_runs(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(first, end, hash)`` of the shortest long enough run from each sentence on, ignoring case and spacing."""
+def split_sentence(sentence: str) -> list[str]:
+    """The parts of a sentence; joined they give the sentence."""
+    words = list(_TOKEN.finditer(sentence))
+    if len(words) <= LONG:
+        return [sentence]
+    sums = [zlib.crc32(word[0].lower().encode("utf-8", "replace")) for word in words]
+    least, chosen = 0, set()
+    for last, value in enumerate(sums):
+        if value <= sums[least]:
+            least = last
+        elif last - least >= NEAR:
+            least = min(range(last, last - NEAR, -1), key=sums.__getitem__)
+        if last >= NEAR - 1:
+            chosen.add(least)
+    cuts = [0, *(words[i].start() for i in sorted(chosen - {0})), len(sentence)]
+    return [sentence[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def text_parts(text: str) -> tuple[list[str], np.ndarray]:
+    """The parts of all sentences of a text, and where each sentence starts among them, with their number at the end."""
+    split = [split_sentence(sentence) for sentence in sentences(text)]
+    return [part for parts in split for part in parts], np.cumsum([0, *map(len, split)])
+
+
+def part_runs(parts: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(first, end, hash)`` of the shortest long enough run from each part on, ignoring case and spacing.
+
+    Near the end of a text no run is long enough; those parts have none.
+    """
     words, hashes = [0], []
     for part in parts:
         found = part.lower().split()
@@ -44,7 +79,10 @@ def sentence_runs(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         hashes.append(int.from_bytes(digest, "little"))
     total = np.array(words)
     first = np.arange(len(parts))
-    end = np.maximum(np.searchsorted(total, total[:-1] + MIN_WORDS), first + MIN_SENTENCES)
+    end = np.maximum(np.searchsorted(total, total[:-1] + MIN_PART_WORDS), first + MIN_PARTS)
+    whole = np.maximum(np.searchsorted(total[starts], total[starts[:-1]] + MIN_WORDS), np.arange(len(starts) - 1) + MIN_SENTENCES)
+    begin, whole = starts[:-1][whole < len(starts)], whole[whole < len(starts)]
+    end[begin] = np.minimum(end[begin], starts[whole])
     first, end = first[end <= len(parts)], end[end <= len(parts)]
     up, down, factor = [1], [1], pow(_FACTOR, -1, 1 << 64)
     for _ in parts:
@@ -57,7 +95,7 @@ def sentence_runs(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def remove_repeated_spans(documents: DataFrame) -> DataFrame:
-    """``documents (doc_id, text, ...)`` without repeated passages, and ``removed_sentences``, how many went.
+    """``documents (doc_id, text, ...)`` without repeated passages, and ``removed_sentences``, how many went in whole or in part.
 
     All rows and columns stay. A text that only repeats others becomes empty;
     one without repeats stays as it is. Null and empty texts stay too, as do
@@ -66,30 +104,30 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
     ``removed_sentences`` is replaced.
     """
     runs = written(_runs(documents.where("doc_id is not null and text is not null").select("doc_id", "text")), "runs")
-    runs = runs.select("doc_id", F.posexplode("hashes").alias("first", "hash"))
-    here = F.struct("doc_id", "first")
+    runs = runs.select("doc_id", F.posexplode("hashes").alias("place", "hash"))
+    here = F.struct("doc_id", "place")
     repeated = (runs.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(here).alias("kept"))
                 .where("times > 1").select("hash", "kept"))
     later = (runs.join(repeated, "hash").where(here != F.col("kept")).groupBy("doc_id")
-             .agg(F.collect_set(F.struct("first", "hash")).alias("_later")))
+             .agg(F.collect_set(F.struct("place", "hash")).alias("_later")))
 
     @F.pandas_udf("text string, removed_sentences int")
-    def cut(text: pd.Series, first: pd.Series, hashes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(*row) for row in zip(text, first, hashes)], columns=["text", "removed_sentences"])
+    def cut(text: pd.Series, places: pd.Series, hashes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_cut(*row) for row in zip(text, places, hashes)], columns=["text", "removed_sentences"])
 
     columns = [c for c in documents.columns if c != "removed_sentences"]
     marked = documents.select(*columns).join(later, "doc_id", "left")
-    touched = marked.where("_later is not null").withColumn("_cut", cut("text", "_later.first", "_later.hash"))
+    touched = marked.where("_later is not null").withColumn("_cut", cut("text", "_later.place", "_later.hash"))
     touched = touched.select(*(F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in columns),
                              F.col("_cut.removed_sentences").alias("removed_sentences"))
     return marked.where("_later is null").select(*columns, F.lit(0).alias("removed_sentences")).unionByName(touched)
 
 
 def _runs(documents: DataFrame) -> DataFrame:
-    """The run hashes of each text in order; the n-th belongs to the run from the n-th sentence on."""
+    """The run hashes of each text in order of their first parts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sentence_runs(sentences(text))[2] for text in batch["text"].to_pylist()]
+            found = [part_runs(*text_parts(text))[2] for text in batch["text"].to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
             flat = np.concatenate([*found, np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"],
@@ -98,14 +136,15 @@ def _runs(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, hashes array<long>")
 
 
-def _cut(text: str | None, later_first: np.ndarray, later_hash: np.ndarray) -> tuple[str | None, int]:
+def _cut(text: str | None, later_place: np.ndarray, later_hash: np.ndarray) -> tuple[str | None, int]:
     if text is None:
         return None, 0
-    parts = sentences(text)
-    first, end, found = sentence_runs(parts)
-    later = set(zip(later_first.tolist(), later_hash.tolist()))
+    parts, starts = text_parts(text)
+    first, end, found = part_runs(parts, starts)
+    later = set(zip(later_place.tolist(), later_hash.tolist()))
     gone = np.zeros(len(parts), dtype=bool)
-    for a, b, value in zip(first.tolist(), end.tolist(), found.tolist()):
-        if (a, value) in later:
+    for place, (a, b, value) in enumerate(zip(first.tolist(), end.tolist(), found.tolist())):
+        if (place, value) in later:
             gone[a:b] = True
-    return "".join(part for part, out in zip(parts, gone.tolist()) if not out), int(gone.sum())
+    touched = np.unique(np.searchsorted(starts, np.flatnonzero(gone), side="right"))
+    return "".join(part for part, out in zip(parts, gone.tolist()) if not out), len(touched)

@@ -70,9 +70,26 @@ def test_repeated_passages_stay_once(spark):
     assert got[3].text == "" and got[3].hash == "y"
 
 
+def test_repeats_that_break_sentences_are_cut(spark):
+    # Made-up words; each passage of 51 words starts and ends within a sentence.
+    rng = random.Random(8)
+
+    def words(n, stops=0.0):
+        return " ".join(f"w{rng.randrange(10**6)}" + "." * (rng.random() < stops) for _ in range(n))
+
+    passages = [words(51, stops) for stops in (0, 0.03, 0.05, 0.1, 0.2) for _ in range(40)]
+    rows = [(i + 1_000 * copy, f"{words(9)} {p} {words(9)}.") for copy in (0, 1) for i, p in enumerate(passages)]
+    got = {r.doc_id: r.text for r in repeated_spans.remove_repeated_spans(table(spark, rows)).collect()}
+    for i, passage in enumerate(passages):
+        assert got[i] == rows[i][1]
+        own = set(rows[i + len(passages)][1].split()) - set(passage.split())
+        left = got[i + 1_000].split()
+        assert own <= set(left) and len(left) <= 18 + 51 - 15
+
+
 def test_sentences_join_to_the_text():
-    for text in ("", " ", "a", "One. Two!) Three?\n\nFour", "...  x\n", "No end"):
-        assert "".join(repeated_spans.sentences(text)) == text
+    for text in ("", " ", "a", "One. Two!) Three?\n\nFour", "...  x\n", "No end", " a  b" * 40 + "\n c"):
+        assert "".join(repeated_spans.sentences(text)) == "".join(repeated_spans.text_parts(text)[0]) == text
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):
