@@ -22,8 +22,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    copies = near_texts.near_duplicate_texts(docs).where("not kept").select("doc_id")
+    """Keep one document of each group whose texts share 80 % of their five-word runs."""
+    copies = near_texts.near_duplicate_texts(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pedalflow.llm import languages, near_texts, repeated_spans, surrogates
 from pedalflow.llm.hashing import word_hashes
 
@@ -59,6 +60,15 @@ def test_near_duplicates_equal_brute_force(spark):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    changed = words[:50] + ["other"] + words[51:80] + ["another"] + words[81:]
+    both, either = shingles(" ".join(words)) & shingles(" ".join(changed)), shingles(" ".join(words)) | shingles(" ".join(changed))
+    assert 0.8 <= len(both) / len(either) < 0.85
+    docs = table(spark, [(1, " ".join(words)), (2, " ".join(changed)), (3, "something else")])
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "Here is a passage of some length. It has a second sentence as well! And it ends with a third one. "
     rows = [(1, "First text begins. " + passage + "First text ends."), (2, "Second text is another. " + passage + "Bye now."),
