@@ -36,6 +36,10 @@ SYLLABLES = {"Latin": ["ba", "den", "for", "gal", "hol", "kar", "lin", "mer", "n
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_CARD_GROUPS = [(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 3, 3, 3), (6, 13), (8, 8)]
+_GROUPED = [sign.join(rf"\d{{{n}}}" for n in groups) for sign in " -" for groups in sorted(_CARD_GROUPS, key=len, reverse=True)]
+#: Digits in one piece, or in the groups printed on cards with one sign between them all.
+_CARD = rf"(?=[3-6])(?:\d{{13,19}}|{'|'.join(_GROUPED)})"
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?!\p{L})"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
@@ -44,7 +48,8 @@ PATTERNS = {
     "phone": r"(?<![\d+(])(?:\+\d{1,3}[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d+.-])(?:\+\d{1,3}[ .-])?\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
              r"|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d.-])[3-6](?:[ -]?\d){12,18}(?![\d-])",
+    # Other groupings count too, unless a number of a known form starts within them.
+    "card": rf"(?<![\d.-])(?:{_CARD}(?![\d-])|[3-6](?:\d|[ -](?!{_CARD}(?!\d))\d){{12,18}}(?![\d-]))",
     "given": rf"(?<!\p{{L}})(?:{_GIVEN})(?= {_NAME})",
     "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}) |(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? ){_NAME}",
 }
@@ -98,19 +103,27 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def _card_digits(mention: Column) -> Column:
+    """A card's number; three digits after a valid one of 16 are a code beside it."""
+    digits = _digits(mention)
+    beside = mention.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{3}$") & F.call_function("luhn_check", F.left(digits, F.lit(16)))
+    return F.when(beside, F.left(digits, F.lit(16))).otherwise(digits)
+
+
 def _kind(mention: Column) -> Column:
     """What a mention is; null if its check digit shows that it is nothing personal."""
     kind = F.when(mention.contains("@"), "email")
     kind = kind.when(mention.rlike(rf"^(?:{_GIVEN})$"), "given").when(mention.rlike(rf"^{_NAME}$"), "surname")
     kind = kind.when(mention.rlike(rf"^{PATTERNS['ip']}$"), "ip").when(mention.rlike(rf"^(?:{PATTERNS['ssn']})$"), "ssn")
     kind = kind.when(mention.rlike(rf"^(?:{PATTERNS['phone']})$"), "phone")
-    kind = kind.when(mention.rlike(rf"^{PATTERNS['card']}$"), F.when(F.call_function("luhn_check", _digits(mention)), "card"))
+    kind = kind.when(mention.rlike(rf"^{PATTERNS['card']}$"), F.when(F.call_function("luhn_check", _card_digits(mention)), "card"))
     return kind.otherwise("secret")
 
 
 def _value(mention: Column, kind: Column) -> Column:
     """A mention without what its ways of writing differ in."""
-    number = F.when(kind == "phone", F.right(_digits(mention), F.lit(10))).otherwise(_digits(mention))
+    number = F.when(kind == "phone", F.right(_digits(mention), F.lit(10)))
+    number = number.when(kind == "card", _card_digits(mention)).otherwise(_digits(mention))
     return (F.when(kind.isin("phone", "card", "ssn"), number).when(kind.isin("email", "secret"), F.lower(mention))
             .otherwise(mention))
 
@@ -168,9 +181,9 @@ def _surrogate(key: str) -> Column:
 
 def _formatted(mention: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate written as the mention was: in capitals, or with its punctuation and leading country code."""
-    shift = F.length(surrogate) - F.length(_digits(mention))
+    shift = F.when(kind == "card", 0).otherwise(F.length(surrogate) - F.length(_digits(mention)))
     signs = F.transform(F.split(mention, ""), lambda sign, at: F.when(
-        sign.rlike(r"^\d$") & (_seen(mention, at) + shift > 0), F.substring(surrogate, _seen(mention, at) + shift, F.lit(1))).otherwise(sign))
+        sign.rlike(r"^\d$") & (_seen(mention, at) + shift).between(1, F.length(surrogate)), F.substring(surrogate, _seen(mention, at) + shift, F.lit(1))).otherwise(sign))
     capitals = (mention == F.upper(mention)) & (mention != F.lower(mention))
     return (F.when(kind.isin("phone", "card", "ssn"), F.array_join(signs, ""))
             .when(capitals, F.upper(surrogate)).otherwise(surrogate))

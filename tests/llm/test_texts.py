@@ -152,6 +152,17 @@ def test_surrogates_keep_kind_and_coreference(spark):
     assert run("k1")[0] == text and run("k2")[0][7] != text[7]
 
 
+def test_cards_end_before_the_next_number(spark):
+    # Well-known test numbers.
+    after = ["12/27", "123", "7", "99.50", "2027", "12-27"]
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "41111111 11111111", "378282246310005", "3782 822463 10005"]
+    rows = [(i, f"ref 35 {card} {rest}") for i, (card, rest) in enumerate(itertools.product(cards, after))]
+    for row in surrogates.replace_personal_data(table(spark, rows), "k").collect():
+        card, rest = list(itertools.product(cards, after))[row.doc_id]
+        assert row.replaced == 1 and card not in row.text, (card, rest, row.text)
+        assert row.text.startswith("ref 35 ") and row.text.endswith(f" {rest}") and len(row.text) == len(dict(rows)[row.doc_id])
+
+
 def test_different_values_get_different_surrogates(spark):
     rows = [(i, f"Mr. Name{chr(97 + i % 26)}{chr(97 + i // 26)} has 078-05-{i:04d}") for i in range(600)]
     got = [r.text.split() for r in surrogates.replace_personal_data(table(spark, rows), "k").collect()]
