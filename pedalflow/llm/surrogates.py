@@ -55,7 +55,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: What a text must have for any of the patterns to match; quicker to look for.
-HINT = rf"[@\d]|(?<!\p{{L}})(?:{_GIVEN}|{'|'.join(TITLES)})\.? \p{{Lu}}"
+HINT = rf"[@\d]|(?i:token|secret|password|api_?key)[\"']? {{0,2}}[=:]|(?<!\p{{L}})(?:{_GIVEN}|{'|'.join(TITLES)})\.? \p{{Lu}}"
 
 
 #: Setting that holds the secret key of a session's surrogates.

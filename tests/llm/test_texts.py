@@ -163,6 +163,14 @@ def test_cards_end_before_the_next_number(spark):
         assert row.text.startswith("ref 35 ") and row.text.endswith(f" {rest}") and len(row.text) == len(dict(rows)[row.doc_id])
 
 
+def test_secrets_of_letters_alone_are_replaced(spark):
+    # Made-up secrets.
+    rows = [(1, "password: correcthorsebatterystaple"), (2, 'API_KEY="correcthorsebatterystaple"'), (3, "My secret is safe.")]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(table(spark, rows), "k").collect()}
+    assert [got[i].replaced for i in (1, 2, 3)] == [1, 1, 0] and got[3].text == rows[2][1]
+    assert not any("correct" in r.text for r in got.values())
+
+
 def test_different_values_get_different_surrogates(spark):
     rows = [(i, f"Mr. Name{chr(97 + i % 26)}{chr(97 + i // 26)} has 078-05-{i:04d}") for i in range(600)]
     got = [r.text.split() for r in surrogates.replace_personal_data(table(spark, rows), "k").collect()]
