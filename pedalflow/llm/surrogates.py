@@ -2,7 +2,8 @@
 
 Detected are e-mail and IP addresses, telephone, payment card and social
 security numbers, secrets that follow a word such as ``token``, given names
-before a surname, and surnames after a title or a given name. A surrogate
+before a surname, and surnames after a title or a given name. Names found so are
+replaced wherever else they stand in the same text. A surrogate
 depends on the key and the value alone, so a value gets the same one in all
 documents. It keeps what readers and parsers rely on: punctuation and country
 code, a card's first digit and check digit, a name's gender, script and capitals.
@@ -87,16 +88,35 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     new = F.coalesce(_formatted(F.col("mention"), F.col("kind"), F.col("surrogate")), F.col("mention"))
     changes = (mapped.groupBy("_found")
                .agg(F.sort_array(F.collect_list(F.struct("_place", new.alias("new")))).alias("_new"),
+                    F.collect_set(F.when(F.col("kind").isin("given", "surname"), F.struct("mention", new.alias("new")))).alias("_names"),
                     F.count("kind").cast("int").alias("replaced")))
+    # A longer name comes before one that it starts with.
+    names = F.array_join(F.sort_array("_names.mention", asc=False), "|")
+    changes = changes.withColumn("_bare", F.when(F.size("_names") > 0, F.concat(F.lit(r"(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))))
 
     # Texts without personal data find no partner; their hash spreads them over all tasks.
     spread = F.when(F.size("_found") == 0, F.xxhash64("text")).otherwise(F.lit(0).cast("long"))
     joined = (marked.withColumn("_spread", spread)
               .join(changes.withColumn("_spread", F.lit(0).cast("long")), ["_found", "_spread"], "left"))
     between = F.split("text", ANY, -1)
-    text = F.array_join(F.flatten(F.zip_with(between, F.col("_new.new"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    bare = F.aggregate(between, F.lit(0), lambda n, part: n + F.regexp_count(part, F.col("_bare")))
+    named = F.when(F.col("_bare").isNull(), between).otherwise(F.transform(between, _with_names))
+    text = _joined(named, F.col("_new.new"))
     return joined.select(*(F.when(F.col("_new").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c)
-                           for c in columns), F.coalesce("replaced", F.lit(0)).alias("replaced"))
+                           for c in columns),
+                         (F.coalesce("replaced", F.lit(0)) + F.when(F.col("_bare").isNotNull(), bare).otherwise(0)).alias("replaced"))
+
+
+def _joined(between: Column, new: Column) -> Column:
+    """A text from its parts and what stands between them."""
+    return F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+
+def _with_names(part: Column) -> Column:
+    """Part of a text with the surrogates of the names that the text has elsewhere."""
+    found = F.regexp_extract_all(part, F.col("_bare"), F.lit(0))
+    new = F.transform(found, lambda name: F.element_at(F.map_from_entries("_names"), name))
+    return F.when(F.size(found) == 0, part).otherwise(_joined(F.split(part, F.col("_bare"), -1), new))
 
 
 def _digits(text: Column) -> Column:

@@ -171,6 +171,19 @@ def test_secrets_of_letters_alone_are_replaced(spark):
     assert not any("correct" in r.text for r in got.values())
 
 
+def test_names_are_replaced_where_they_stand_alone(spark):
+    # Made-up people.
+    rows = [(1, "Anna Petrova called. Petrova left, and Anna's Petrovan friend with her."), (2, "Petrova alone, in another text."),
+            (3, "Mr. Berg met Dr. Berg-Stein. Berg-Stein knew Berg.")]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(table(spark, rows), "k").collect()}
+    given, surname = got[1].text.split()[:2]
+    assert got[1].text == f"{given} {surname} called. {surname} left, and {given}'s Petrovan friend with her."
+    assert (given, surname) != ("Anna", "Petrova") and [got[i].replaced for i in (1, 2, 3)] == [4, 0, 4]
+    assert got[2].text == rows[1][1]
+    berg, stein = got[3].text.split()[1], got[3].text.split()[4].rstrip(".")
+    assert got[3].text == f"Mr. {berg} met Dr. {stein}. {stein} knew {berg}." and "Berg" not in berg + stein
+
+
 def test_different_values_get_different_surrogates(spark):
     rows = [(i, f"Mr. Name{chr(97 + i % 26)}{chr(97 + i // 26)} has 078-05-{i:04d}") for i in range(600)]
     got = [r.text.split() for r in surrogates.replace_personal_data(table(spark, rows), "k").collect()]
