@@ -88,6 +88,16 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sum(len(groups[f"text {i}"]) == 1 for i in range(100)) >= 90 and len(groups["copied everywhere"]) <= 5
 
 
+def test_groups_come_together_without_free_room(spark):
+    rows = [(i, f"text {i // 3}") for i in range(6_000)]
+    got = shards.even_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    groups = {}
+    for r in got:
+        groups.setdefault(r.doc_id // 3, set()).add(r.shard)
+    assert sorted((r.shard, r.slot) for r in got) == [(shard, slot) for shard in range(8) for slot in range(750)]
+    assert sum(len(places) > 1 for places in groups.values()) <= 40
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net/", "block"), ("example.net/en/", "allow"), ("x.org", "block"), ("x.org", "allow"), (None, "block")],
                                   "rule string, verdict string")
