@@ -2,18 +2,20 @@
 
 Only lengths matter for the plan, and there are no more of them than a sequence
 has tokens, so the plan is made from the counts of each length, however many
-documents there are. Each step takes the largest document left and fills up the
-room beside it, trying larger documents first. A branch is given up as soon as
-the smaller documents left can't reach the least possible waste, so the filling
-found is dominated by none: no other filling wastes less, and none that wastes
-as little holds larger documents. The same filling is used as often as the
-counts allow, then documents take their places by their rank in their length.
+documents there are. Each step takes the largest document left and tries the
+fillings of the room beside it that no other dominates, those with the least
+waste first, each as often as the counts allow and then less often. A branch is
+given up as soon as its waste rules out fewer sequences than the best plan has.
+The search starts from the best-fit plan and ends when no plan can be better, or
+after ``MAX_TRIES`` tries with the best plan found until then. Then documents
+take their places by their rank in their length.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -52,50 +54,86 @@ def token_pieces(documents: DataFrame, definition: str, size: int, end_id: int)
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long"))
 
 
-Filler = Callable[[Mapping[int, int], int], list[int]]
+#: Steps of the search for a plan, within a filling or from one to the next, before it ends.
+MAX_TRIES = 300_000
+Plan = list[tuple[int, list[int]]]
 
 
-def plan_sequences(counts: Mapping[int, int], size: int) -> list[tuple[int, list[int]]]:
+def plan_sequences(counts: Mapping[int, int], size: int, tries: int = MAX_TRIES) -> Plan:
     """``(times, lengths)``: fillings that together hold ``counts[length]`` documents of each length.
 
-    Best fit gives the plan to beat, and bin completion replaces it if that takes fewer sequences.
+    They are the fewest possible, unless the search ends after ``tries``.
     """
-    return min((_plan(counts, size, fill) for fill in (_best_fit, _completion)), key=lambda p: sum(n for n, _ in p))
-
-
-def _plan(counts: Mapping[int, int], size: int, fill: Filler) -> list[tuple[int, list[int]]]:
     left = {length: n for length, n in sorted(counts.items(), reverse=True) if n}
-    plan = []
+    total, budget = sum(length * n for length, n in left.items()), iter(range(tries))
+    best = _best_fit(left, size)
+    fewest, seen, path = sum(n for n, _ in best), set(), []
+    # Waste that a plan with one sequence less than the best has in all.
+    spare, waste = (fewest - 1) * size - total, 0
+    branches = [_choices(left, size, spare, budget)] if spare >= 0 else []
+    while branches and next(budget, None) is not None:
+        if len(path) == len(branches):  # the last choice was tried in full
+            times, filling = path.pop()
+            waste -= times * (size - sum(filling))
+            for length in filling:
+                left[length] += times
+        choice = next(branches[-1], None) if waste <= spare else None
+        if choice is None:
+            branches.pop()
+            continue
+        times, filling = choice
+        path.append(choice)
+        waste += times * (size - sum(filling))
+        for length in filling:
+            left[length] -= times
+        state = hash(tuple(left.values())), waste
+        if waste > spare or state in seen:
+            continue
+        seen.add(state)
+        if any(left.values()):
+            branches.append(_choices(left, size, spare - waste, budget))
+        else:
+            best, fewest = list(path), sum(n for n, _ in path)
+            spare = (fewest - 1) * size - total
+    return best
+
+
+def _best_fit(counts: Mapping[int, int], size: int) -> Plan:
+    """The largest document that fits, again and again."""
+    left, plan = dict(counts), []
     while left:
-        largest = next(iter(left))
-        left[largest] -= 1
-        filling = [largest, *fill(left, size - largest)]
-        left[largest] += 1
-        used = {length: filling.count(length) for length in set(filling)}
+        filling, room = [], size
+        for length, n in left.items():
+            taken = min(n, room // length)
+            filling += [length] * taken
+            room -= taken * length
+        used = Counter(filling)
         times = min(left[length] // n for length, n in used.items())
         plan.append((times, filling))
-        for length, n in used.items():
-            left[length] -= n * times
-            if not left[length]:
-                del left[length]
+        left = {length: n - times * used[length] for length, n in left.items() if n > times * used[length]}
     return plan
 
 
-def _best_fit(left: Mapping[int, int], room: int) -> list[int]:
-    """The largest document that fits, again and again."""
-    filling: list[int] = []
-    for length, n in left.items():
-        taken = min(n, room // length)
-        filling += [length] * taken
-        room -= taken * length
-    return filling
+def _choices(left: Mapping[int, int], size: int, spare: int, budget: Iterator[int]) -> Iterator[tuple[int, list[int]]]:
+    """Fillings with the largest document left, and how often to use them."""
+    now = {length: n for length, n in left.items() if n}
+    largest = next(iter(now))
+    now[largest] -= 1
+    for filling in _fillings(now, size - largest, spare, budget):
+        filling = [largest, *filling]
+        waste, used = size - sum(filling), Counter(filling)
+        times = min((now[length] + (length == largest)) // n for length, n in used.items())
+        for t in range(min(times, spare // waste) if waste else times, 0, -1):
+            yield t, filling
 
 
-def _completion(left: Mapping[int, int], room: int) -> list[int]:
-    """The documents that fill ``room`` with the least waste, the largest possible first."""
+def _fillings(left: Mapping[int, int], room: int, spare: int, budget: Iterator[int]) -> Iterator[list[int]]:
+    """The undominated fillings of ``room`` that waste at most ``spare``, the least waste and the largest documents first.
+
+    A filling is dominated if a document left out can take the place of some of
+    its documents that are no longer together, or fits into its waste.
+    """
     fitting = [(length, min(n, room // length)) for length, n in left.items() if n and length <= room]
-    if not fitting or fitting[0][0] == room:  # nothing fits, or the best fit leaves no waste
-        return [room][:len(fitting)]
     # Bit s of reach[i] tells whether the documents from the i-th length on can fill exactly s.
     mask, reach = (1 << (room + 1)) - 1, [1]
     for length, n in reversed(fitting):
@@ -106,12 +144,38 @@ def _completion(left: Mapping[int, int], room: int) -> list[int]:
             n, step = n - take, step * 2
         reach.append(sums)
     reach.reverse()
-    aim, filling = reach[0].bit_length() - 1, []
-    for (length, n), smaller in zip(fitting, reach[1:]):
-        take = next(t for t in range(min(n, aim // length), -1, -1) if smaller >> (aim - t * length) & 1) if aim else 0
-        filling += [length] * take
-        aim -= take * length
-    return filling
+
+    def dominated(filling: list[int], waste: int) -> bool:
+        single, several = 0, 1  # sums of one document, and of none or more than one
+        for length in filling:
+            several |= (several & ~1 | single) << length
+            single |= 1 << length
+        used = Counter(filling)
+        for length, n in left.items():
+            if n > used[length] and length <= room:
+                low = max(0, length - waste)
+                if several >> low & ((1 << (length - low + 1)) - 1) or single >> low & ((1 << (length - low)) - 1):
+                    return True
+        return False
+
+    for waste in range(min(room, spare) + 1):
+        if not reach[0] >> (room - waste) & 1:
+            continue
+        # Each entry: the next length to decide on, what is still to fill, and the filling so far.
+        open_ends = [(0, room - waste, ())]
+        while open_ends:
+            if next(budget, None) is None:
+                return
+            at, aim, filling = open_ends.pop()
+            if not aim:
+                if not dominated(list(filling), waste):
+                    yield list(filling)
+                continue
+            while fitting[at][0] > aim:
+                at += 1
+            length, n = fitting[at]
+            open_ends += [(at + 1, aim - t * length, (*filling, *[length] * t)) for t in range(min(n, aim // length) + 1)
+                          if reach[at + 1] >> (aim - t * length) & 1]
 
 
 def pack(pieces: DataFrame, size: int) -> DataFrame:

@@ -72,6 +72,13 @@ def test_plans_take_the_fewest_sequences(counts, best):
     assert {n: sum(t * f.count(n) for t, f in plan) for n in counts} == counts
 
 
+def test_plans_go_back_on_their_first_choice():
+    lengths = [646, 573, 412, 390, 330, 307, 205, 129]
+    plan = packing.plan_sequences(dict.fromkeys(lengths, 1), 1024)
+    assert sum(times for times, _ in plan) == 3 and sorted(n for _, f in plan for n in f) == sorted(lengths)
+    assert all(sum(filling) <= 1024 for _, filling in plan)
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     rows = [(i, f"text {i // 4}" if i < 400 else "copied everywhere" if i < 700 else f"alone {i}") for i in range(1_000)]
     rows += [(None, None), (None, None), (1_001, "")]
