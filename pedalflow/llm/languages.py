@@ -32,10 +32,10 @@ def _letters(text: str) -> str:
 
 
 def fit_dictionaries(documents: DataFrame) -> dict[str, bytes]:
-    """Sample text of each ``lang`` of ``documents (text, lang)``; rows without text or lang are left out."""
+    """Sample text of each ``lang`` of ``documents (text, lang)``; rows without text or lang are left out, copies count once."""
     order = Window.partitionBy("lang").orderBy("_hash", "text")
     sample = (documents.where("text is not null and lang is not null")
-              .select("lang", F.xxhash64("text").alias("_hash"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+              .select("lang", F.xxhash64("text").alias("_hash"), F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
               .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE_TEXTS).orderBy("lang", "_n"))
     texts: dict[str, list[str]] = {}
     for row in sample.collect():

@@ -121,6 +121,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(r.truth == r.l.lang and 0 <= r.l.score <= 1 and r.l.rejected == (r.truth == "und") for r in found)
 
 
+def test_copies_do_not_fill_a_dictionary(spark):
+    texts = ["first", "second", "third"]
+    rows = [(text, "xx") for text in texts for _ in range(languages.SAMPLE_TEXTS)]
+    found = languages.fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(found["xx"].decode().split()) == texts
+
+
 # Invented personal data; the card numbers are well-known test numbers.
 PRIVATE = [
     (1, "Write to Jo.Doe@mail.example.com, or call +1 (212) 555-0143."),
