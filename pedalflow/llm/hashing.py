@@ -1,7 +1,7 @@
 """Hashes of words and word runs for whole batches of texts, computed with array arithmetic.
 
 Words are runs of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return, with A-Z in lower case.
+form feed and carriage return, with A-Z in lower case unless asked otherwise.
 """
 
 from __future__ import annotations
@@ -42,23 +42,24 @@ class _Powers:
 _UP, _DOWN = _Powers(_BASE), _Powers(_INVERSE)
 
 
-def word_hashes(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """For each text, the hashes of its words in order; none for a null text."""
+def word_hashes(texts: list[str | None], fold: bool = True) -> Iterator[np.ndarray]:
+    """For each text, the hashes of its words in order; none for a null text. ``fold`` takes A-Z as a-z."""
     held: list[bytes] = []
     size = 0
     for text in texts:
         data = b"" if text is None else text.encode("utf-8", "surrogatepass")
         if held and size + len(data) > _CHUNK:
-            yield from _hash_chunk(held)
+            yield from _hash_chunk(held, fold)
             held, size = [], 0
         held.append(data)
         size += len(data) + 1
     if held:
-        yield from _hash_chunk(held)
+        yield from _hash_chunk(held, fold)
 
 
-def _hash_chunk(texts: list[bytes]) -> Iterator[np.ndarray]:
-    data = np.frombuffer(b" " + b" ".join(texts).lower() + b" ", dtype=np.uint8)
+def _hash_chunk(texts: list[bytes], fold: bool) -> Iterator[np.ndarray]:
+    joined = b" ".join(texts)
+    data = np.frombuffer(b" " + (joined.lower() if fold else joined) + b" ", dtype=np.uint8)
     space = _SPACES[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
