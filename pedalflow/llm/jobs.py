@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, languages, near_texts, near_vectors, nearest, packing, repeated_spans, shards, surrogates, url_rules
+from . import bpe, languages, near_texts, near_vectors, nearest, packing, page_text, repeated_spans, shards, surrogates, url_rules
 
 #: Hosts and paths that the page filter judges.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -69,3 +69,9 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is blocked or allowed, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = page_text.extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -9,17 +9,13 @@ from pedalflow.llm.periodic_runs import collapse_runs, equal_stretches
 
 
 def all_runs(words):
-    """Maximal stretches by trying each period at each place, smallest periods first."""
-    found = {}
+    """Maximal stretches by comparing all words at each period, smallest periods first."""
+    ids, found = np.unique(np.array(words, dtype=object), return_inverse=True)[1], {}
     for period in range(1, len(words) // 4 + 1):
-        first = 0
-        while first + period < len(words):
-            last = first
-            while last + period < len(words) and words[last] == words[last + period]:
-                last += 1
+        same = np.concatenate([[0], ids[period:] == ids[:-period], [0]]).astype(int)
+        for first, last in zip(np.flatnonzero(np.diff(same) == 1).tolist(), np.flatnonzero(np.diff(same) == -1).tolist()):
             if last - first + period >= max(6, 4 * period):
                 found.setdefault((first, last - first + period), period)
-            first = last + 1
     return sorted((start, length, period) for (start, length), period in found.items())
 
 
