@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
@@ -26,12 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tiktoken import Encoding
-from tokenizers import Tokenizer
 
 #: Words in the table that every task holds, and their greatest length.
 TABLE_WORDS, TABLE_CHARS = 100_000, 64
 #: Further words that a task remembers before it starts anew.
-TASK_WORDS = 100_000
+TASK_WORDS = 400_000
 #: Texts whose words are looked up together.
 BATCH_TEXTS = 200
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -51,24 +51,15 @@ def words_of(text: str) -> list[str]:
     return _PARTS.split(text) if _ODD_SPACE.search(text) else text.split(" ")
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 class WordIds:
     """Packed little-endian 32-bit ids of words with a space before them, each encoded once."""
 
     def __init__(self, definition: str, table: dict[str, bytes]) -> None:
-        # Spark runs the tasks side by side; threads within one would only take memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.table, self.known = load_tokenizer(definition), table, dict(table)
+        self.encoding, self.table, self.known = text_encoding(definition), table, dict(table)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(word.ids, dtype="<u4").tobytes() for word in found]
+        ordinary, special = self.encoding.encode_ordinary, self.encoding.encode
+        return [array("I", special(word, allowed_special="all") if "<|" in word else ordinary(word)).tobytes() for word in words]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Packed ids of whole texts; none for a null or empty one."""
@@ -117,7 +108,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def text_encoding(definition: str) -> Encoding:
-    """An encoder of whole texts with the ids of the same tokenizer file, for work that needs no word table."""
+    """An encoder with the ids of the tokenizer file, several times faster than the library that reads such files."""
     special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
     ranks = {piece: i for i, piece in Pieces(definition).pieces.items() if i not in special.values()}
     return Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)

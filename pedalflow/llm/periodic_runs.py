@@ -22,10 +22,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .hashing import mix, word_hashes
+from .shared import written
 
 #: A run has at least so many words and so many periods.
 MIN_WORDS, MIN_PERIODS = 6, 4
@@ -192,7 +193,7 @@ def collapse_runs(documents: DataFrame, tile: int = TILE) -> DataFrame:
     """
     columns = [c for c in documents.columns if c != "runs"]
     keyed = documents.select(*columns, F.xxhash64("text").alias("_text"))
-    found = find_runs(documents, tile).withColumnsRenamed({"doc_id": "_id", "_text": "_hash"})
+    found = written(find_runs(documents, tile), "runs").withColumnsRenamed({"doc_id": "_id", "_text": "_hash"})
     same = keyed["doc_id"].eqNullSafe(found["_id"]) & (keyed["_text"] == found["_hash"])
     marked = keyed.join(found, same, "left").drop("_id", "_hash", "_text")
 
@@ -200,15 +201,16 @@ def collapse_runs(documents: DataFrame, tile: int = TILE) -> DataFrame:
     def collapse(text: pd.Series, start: pd.Series, length: pd.Series, period: pd.Series) -> pd.Series:
         return pd.Series([_collapsed(*row) for row in zip(text, start, length, period)], dtype=object)
 
-    def with_text(rows: DataFrame, text: Column, runs: Column) -> DataFrame:
-        return rows.select(*(text.alias(c) if c == "text" else F.col(c) for c in columns), runs.alias("runs"))
+    # Only texts with runs go to Python.
+    repeats = F.col("runs").isNotNull()
+    marked = marked.withColumn("_cut", collapse(F.when(repeats, F.col("text")), "runs.start", "runs.length", "runs.period"))
+    text = F.when(repeats, F.col("_cut")).otherwise(F.trim(F.regexp_replace("text", _WHITE, " ")))
+    return marked.select(*(text.alias(c) if c == "text" else F.col(c) for c in columns), F.coalesce("runs", F.array().cast(_RUNS)).alias("runs"))
 
-    plain = with_text(marked.where("runs is null"), F.trim(F.regexp_replace("text", _WHITE, " ")), F.array().cast(_RUNS))
-    cut = collapse("text", "runs.start", "runs.length", "runs.period")
-    return plain.unionByName(with_text(marked.where("runs is not null"), cut, F.col("runs")))
 
-
-def _collapsed(text: str, start: np.ndarray, length: np.ndarray, period: np.ndarray) -> str:
+def _collapsed(text: str | None, start: np.ndarray, length: np.ndarray, period: np.ndarray) -> str | None:
+    if text is None:
+        return None
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     change = np.zeros(len(words) + 1, dtype=np.int64)
     np.add.at(change, start + period, 1)

@@ -15,11 +15,12 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .hashing import mix
@@ -29,6 +30,8 @@ MIN_SENTENCES, MIN_WORDS = 2, 10
 MIN_PARTS, MIN_PART_WORDS = 2, 15
 #: Longer sentences are split before the word with the least checksum of any ``NEAR`` words in a row.
 LONG, NEAR = 11, 7
+#: Runs of a block of documents that are compared before any are shuffled.
+BLOCK = 1_000_000
 #: A sentence ends with its mark, closing signs and the white space after them, or with a line.
 _END = re.compile(r"[.!?][^\w\s]*\s+|\n\s*")
 _TOKEN = re.compile(r"\S+")
@@ -94,21 +97,22 @@ def part_runs(parts: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first, end, mix(values ^ (end - first).astype(np.uint64)).view(np.int64)
 
 
-def remove_repeated_spans(documents: DataFrame) -> DataFrame:
+def remove_repeated_spans(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     """``documents (doc_id, text, ...)`` without repeated passages, and ``removed_sentences``, how many went in whole or in part.
 
     All rows and columns stay. A text that only repeats others becomes empty;
     one without repeats stays as it is. Null and empty texts stay too, as do
     rows without a doc_id, which are compared with nothing. Rows that repeat a
     doc_id with the same text count as one document. A column called
-    ``removed_sentences`` is replaced.
+    ``removed_sentences`` is replaced. ``block`` is how many runs are compared at
+    once before any are shuffled, which changes nothing in the result.
     """
     runs = written(_runs(documents.where("doc_id is not null and text is not null").select("doc_id", "text")), "runs")
-    runs = runs.select("doc_id", F.posexplode("hashes").alias("place", "hash"))
-    here = F.struct("doc_id", "place")
-    repeated = (runs.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(here).alias("kept"))
-                .where("times > 1").select("hash", "kept"))
-    later = (runs.join(repeated, "hash").where(here != F.col("kept")).groupBy("doc_id")
+    sifted = runs.mapInArrow(partial(_sift, block), "doc_id long, place int, hash long, later boolean")
+    # Of any hash, each block of documents sends one place, however often it has it.
+    rank = F.rank().over(Window.partitionBy("hash").orderBy("doc_id", "place"))
+    firsts = sifted.where("not later").drop("later").withColumn("_rank", rank).where("_rank > 1").drop("_rank")
+    later = (firsts.union(sifted.where("later").drop("later")).groupBy("doc_id")
              .agg(F.collect_set(F.struct("place", "hash")).alias("_later")))
 
     @F.pandas_udf("text string, removed_sentences int")
@@ -117,10 +121,12 @@ def remove_repeated_spans(documents: DataFrame) -> DataFrame:
 
     columns = [c for c in documents.columns if c != "removed_sentences"]
     marked = documents.select(*columns).join(later, "doc_id", "left")
-    touched = marked.where("_later is not null").withColumn("_cut", cut("text", "_later.place", "_later.hash"))
-    touched = touched.select(*(F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in columns),
-                             F.col("_cut.removed_sentences").alias("removed_sentences"))
-    return marked.where("_later is null").select(*columns, F.lit(0).alias("removed_sentences")).unionByName(touched)
+    # Texts without repeats stay where they are; only a null goes to Python in their place.
+    touched = F.col("_later").isNotNull()
+    marked = marked.withColumn("_cut", cut(F.when(touched, F.col("text")), "_later.place", "_later.hash"))
+    return marked.select(*(F.when(touched, F.col("_cut.text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c)
+                           for c in columns),
+                         F.col("_cut.removed_sentences").alias("removed_sentences"))
 
 
 def _runs(documents: DataFrame) -> DataFrame:
@@ -136,6 +142,37 @@ def _runs(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, hashes array<long>")
 
 
+def _sift(block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first place of each hash in a block of documents, and the ``later`` ones, which repeat it for certain."""
+    held, size = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), 100):
+            held.append(batch.slice(start, 100))
+            size += len(held[-1]["hashes"].flatten())
+            if size > block:
+                yield from _sifted(held)
+                held, size = [], 0
+    if size:
+        yield from _sifted(held)
+
+
+def _sifted(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lengths = np.concatenate([row["hashes"].value_lengths().to_numpy() for row in rows])
+    found = np.concatenate([row["hashes"].flatten().to_numpy() for row in rows])
+    doc_id = np.repeat(np.concatenate([row["doc_id"].to_numpy() for row in rows]), lengths)
+    place = (np.arange(len(found)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+    order = np.lexsort((place, doc_id, found))
+    found, doc_id, place = found[order], doc_id[order], place[order]
+    first = np.ones(len(found), dtype=bool)
+    first[1:] = found[1:] != found[:-1]
+    begin = np.flatnonzero(first)[np.cumsum(first) - 1]
+    later = (doc_id != doc_id[begin]) | (place != place[begin])
+    kept = np.flatnonzero(first | later)
+    for start in range(0, len(kept), 50_000):
+        part = kept[start:start + 50_000]
+        yield pa.RecordBatch.from_pydict({"doc_id": doc_id[part], "place": place[part], "hash": found[part], "later": later[part]})
+
+
 def _cut(text: str | None, later_place: np.ndarray, later_hash: np.ndarray) -> tuple[str | None, int]:
     if text is None:
         return None, 0

@@ -80,6 +80,28 @@ def test_repeated_passages_stay_once(spark):
     assert got[3].text == "" and got[3].hash == "y"
 
 
+def test_cut_passages_equal_a_search_in_order(spark):
+    rng = random.Random(8)
+    words = "the a river stone walked, slowly under green bridges while people sang old songs again".split()
+    sentence = lambda: " ".join(rng.choices(words, k=rng.randint(2, 30))) + rng.choice(". ! ? \n".split(" ")) + " "
+    pool = [sentence() for _ in range(60)]
+    rows = [(i, "".join(rng.choice(pool) if rng.random() < 0.6 else sentence() for _ in range(rng.randrange(25)))) for i in range(150)]
+    rows += [(200 + i, rows[i % 7][1]) for i in range(20)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        parts, starts = repeated_spans.text_parts(text)
+        out = [False] * len(parts)
+        for first, end, value in zip(*(found.tolist() for found in repeated_spans.part_runs(parts, starts))):
+            if value in seen:
+                out[first:end] = [True] * (end - first)
+            seen.add(value)
+        expected[doc_id] = "".join(part for part, gone in zip(parts, out) if not gone)
+    for block in (repeated_spans.BLOCK, 50):
+        got = repeated_spans.remove_repeated_spans(table(spark, rows).repartition(5), block).collect()
+        assert {r.doc_id: r.text for r in got} == expected
+    assert sum(map(len, expected.values())) < 0.8 * sum(len(text) for _, text in rows)
+
+
 def test_repeats_that_break_sentences_are_cut(spark):
     # Made-up words; each passage of 51 words starts and ends within a sentence.
     rng = random.Random(8)
