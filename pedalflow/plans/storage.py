@@ -15,7 +15,7 @@ from ..functions.timefmt import calendar_date, hour_start
 from ..operators import cleaning, enrich
 from ..operators.contracts import Contract, conform, require_contract
 from ..session import fresh_dir
-from ..sources import exports, sinks
+from ..sources import csv_tables, exports, sinks
 from ..sources.stores import Catalog, Database, Folder, Store
 from ..sources.tables import (read_table, read_table_in_order, register_views, save, save_and_reload,
                               with_position, with_split_location)
@@ -82,7 +82,7 @@ def ingest_trip_files(spark: SparkSession, source: str, target: str, mode: str =
     Files whose header is not the 13 trip names are left out and reported.
     The default mode refuses to replace an existing target.
     """
-    lines = exports.read_lines(spark, source)
+    lines = csv_tables.read_lines(spark, source)
     rejected_files = exports.header_contract(lines).where(~F.col("ok"))
     save(exports.trip_rows(lines), target, mode)
     return IngestResult(spark.read.parquet(target), rejected_files)
@@ -90,8 +90,7 @@ def ingest_trip_files(spark: SparkSession, source: str, target: str, mode: str =
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """A provider weather CSV with a header, bound by header name; text stays as written."""
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    raw = csv_tables.read_csv_table(spark, path, "name string, datetime string, temp string")
     return raw.select("name", "datetime", F.col("temp").try_cast("double").alias("temp"))
 
 
@@ -99,7 +98,7 @@ def write_weather_csv(df: DataFrame, path: str) -> None:
     """Weather rows as one CSV file with header ``name,datetime,temp``; NULL as an empty field."""
     (df.select("name", "datetime", "temp").coalesce(1).write.option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", "").mode("error").csv(path))
+     .option("nullValue", "").option("escape", '"').mode("error").csv(path))
 
 
 def ingest_weather_file(spark: SparkSession, source: str, target: str, mode: str = "error") -> DataFrame:

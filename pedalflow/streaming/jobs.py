@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.schemas import TRIP_SCHEMA
 from ..functions.timefmt import hour_start
 from ..operators import cleaning, enrich
-from ..sources import exports
+from ..sources import csv_tables, exports
 from ..sources.tables import save, save_and_reload
 
 
@@ -39,7 +39,7 @@ def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
 def _ingest_batch(target: str):
     """Write a batch's trip rows, and how many each of its files gave, to folders of their own."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = exports.lines_with_numbers(batch)
+        lines = csv_tables.lines_with_numbers(batch)
         rows = save_and_reload(exports.trip_rows(lines, keep_file=True).drop("line_no"),
                                f"{_rows(target)}/batch_id={batch_id}", "overwrite")
         loaded = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
@@ -67,7 +67,7 @@ def ingest_export_stream(spark: SparkSession, landing: str, target: str, checkpo
     """
     raw = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger)
            .text(landing))
-    stream = (raw.select(exports.export_name(raw).alias("file_name"),
+    stream = (raw.select(csv_tables.export_name(raw).alias("file_name"),
                       F.col("_metadata.file_path").alias("_path"),
                       F.col("_metadata.file_block_start").alias("_block"),
                       F.col("value").alias("line")))
