@@ -64,9 +64,14 @@ def trips_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     ``avg_temp`` is the mean of the two, rounded half away from zero to two
     decimals. City plays no part in the match.
     """
-    lookup = weather_by_hour(weather)
-    out = _lookup(trips, lookup, "started_at", "start_temp")
-    out = _lookup(out, lookup, "ended_at", "end_temp")
+    return trips_with_readings(trips, weather, weather)
+
+
+def trips_with_readings(trips: DataFrame, at_start: DataFrame, at_end: DataFrame) -> DataFrame:
+    """As :func:`trips_with_weather`, with start and end temperatures from separate readings."""
+    start = weather_by_hour(at_start)
+    out = _lookup(trips, start, "started_at", "start_temp")
+    out = _lookup(out, start if at_end is at_start else weather_by_hour(at_end), "ended_at", "end_temp")
     return out.select(
         *TRIP_COLUMNS, "start_temp", "end_temp",
         mean_rounded("start_temp", "end_temp").alias("avg_temp"))

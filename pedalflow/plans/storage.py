@@ -88,7 +88,7 @@ def ingest_trip_files(spark: SparkSession, source: str, target: str, mode: str =
     return IngestResult(spark.read.parquet(target), rejected_files)
 
 
-def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_weather_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A provider weather CSV with a header, bound by header name; text stays as written."""
     raw = csv_tables.read_csv_table(spark, path, "name string, datetime string, temp string")
     return raw.select("name", "datetime", F.col("temp").try_cast("double").alias("temp"))
