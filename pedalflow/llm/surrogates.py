@@ -14,6 +14,9 @@ values share, or that is itself a value of the corpus, is drawn anew.
 
 from __future__ import annotations
 
+import hashlib
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,26 +40,37 @@ SYLLABLES = {"Latin": ["ba", "den", "for", "gal", "hol", "kar", "lin", "mer", "n
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_GIVEN += "|" + _GIVEN.upper()
+#: Words after which a name stands, whether or not it is a common one.
+CUES = ["[Nn]ame is", "[Nn]ame:", "Dear", "[Cc]ontact:", "[Rr]egards,", "[Ss]incerely,", "[Ss]igned:?", "I am called"]
+#: Names that are words of their own: beside a title or given name they are replaced, alone they stay.
+COMMON_WORDS = ["April", "August", "June", "March", "May", "Monday", "Sunday", "Will", "Rose", "Art", "Mark", "Grant"]
 _CARD_GROUPS = [(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 3, 3, 3), (6, 13), (8, 8)]
 _GROUPED = [sign.join(rf"\d{{{n}}}" for n in groups) for sign in " -" for groups in sorted(_CARD_GROUPS, key=len, reverse=True)]
 #: Digits in one piece, or in the groups printed on cards with one sign between them all.
 _CARD = rf"(?=[3-6])(?:\d{{13,19}}|{'|'.join(_GROUPED)})"
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?!\p{L})"
+_NAME = r"(?:\p{Lu}\p{Ll}{1,40}(?:-\p{Lu}\p{Ll}{1,40})?|\p{Lu}{2,40}(?:-\p{Lu}{2,40})?)(?!\p{L})"
+_BEFORE_NAME = rf"(?<!\p{{L}})(?:{_GIVEN}) |(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? "
+#: After a cue both the given name and the surname count.
+_AFTER_CUE = rf"(?<!\p{{L}})(?:{'|'.join(CUES)})[ \n](?:\p{{Lu}}\p{{Ll}}{{1,20}} )?"
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
-    "secret": r"(?i)(?<=(?:token|secret|password|api_key|apikey)[\"']? {0,2}[=:] {0,2}[\"']?)[0-9a-z_\-]{16,128}(?-i)",
+    # Up to the closing quote or white space: 16 characters or more, or 8 of which one is no letter.
+    "secret": r"(?<=(?i:token|secret|password|api_key|apikey)[\"']? {0,2}[=:] {0,2}[\"']?)(?=[^\s\"']{16}|[^\s\"']{0,15}?[^\p{L}\s\"'][^\s\"'.,;:!?])"
+              r"[^\s\"']{7,}[^\s\"'.,;:!?)\]}]",
+    # Bounds on the labels and their number keep the matcher from recursing on texts like a.a.a.
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]{1,63}\.){1,10}\p{L}{2,63}",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?<![\d+(])(?:\+\d{1,3}[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d+.-])(?:\+\d{1,3}[ .-])?\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
+    "phone": r"(?<![\d+(])(?:\+\d{1,3}[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d+.-])(?<!\d )(?:\+\d{1,3}[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?! ?\d)"
              r"|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     # Other groupings count too, unless a number of a known form starts within them.
     "card": rf"(?<![\d.-])(?:{_CARD}(?![\d-])|[3-6](?:\d|[ -](?!{_CARD}(?!\d))\d){{12,18}}(?![\d-]))",
     "given": rf"(?<!\p{{L}})(?:{_GIVEN})(?= {_NAME})",
-    "surname": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_GIVEN}) |(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? ){_NAME}",
+    "surname": rf"(?=\p{{Lu}})(?<={_BEFORE_NAME}|{_AFTER_CUE}){_NAME}",
 }
 ANY = "|".join(PATTERNS.values())
 #: What a text must have for any of the patterns to match; quicker to look for.
-HINT = rf"[@\d]|(?i:token|secret|password|api_?key)[\"']? {{0,2}}[=:]|(?<!\p{{L}})(?:{_GIVEN}|{'|'.join(TITLES)})\.? \p{{Lu}}"
+HINT = rf"[@\d]|(?i:token|secret|password|api_?key)[\"']? {{0,2}}[=:]|(?<!\p{{L}})(?:{_GIVEN}|{'|'.join(TITLES + CUES)})\.?[ \n]\p{{Lu}}"
 
 
 #: Setting that holds the secret key of a session's surrogates.
@@ -64,8 +78,10 @@ KEY_SETTING = "spark.pedalflow.surrogates.key"
 
 
 def session_key(spark: SparkSession) -> str:
-    """The key under which surrogates are drawn; without the setting they can be guessed from the values."""
-    return spark.conf.get(KEY_SETTING, "unset")
+    """The key under which surrogates are drawn; without the setting a random one that lasts as long as the session."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -88,16 +104,16 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     new = F.coalesce(_formatted(F.col("mention"), F.col("kind"), F.col("surrogate")), F.col("mention"))
     changes = (mapped.groupBy("_found")
                .agg(F.sort_array(F.collect_list(F.struct("_place", new.alias("new")))).alias("_new"),
-                    F.collect_set(F.when(F.col("kind").isin("given", "surname"), F.struct("mention", new.alias("new")))).alias("_names"),
+                    F.collect_set(F.when(F.col("kind").isin("given", "surname") & ~F.col("mention").isin(COMMON_WORDS), F.struct("mention", new.alias("new")))).alias("_names"),
                     F.count("kind").cast("int").alias("replaced")))
     # A longer name comes before one that it starts with.
     names = F.array_join(F.sort_array("_names.mention", asc=False), "|")
     changes = changes.withColumn("_bare", F.when(F.size("_names") > 0, F.concat(F.lit(r"(?<!\p{L})(?:"), names, F.lit(r")(?!\p{L})"))))
 
-    # Texts without personal data find no partner; their hash spreads them over all tasks.
-    spread = F.when(F.size("_found") == 0, F.xxhash64("text")).otherwise(F.lit(0).cast("long"))
-    joined = (marked.withColumn("_spread", spread)
-              .join(changes.withColumn("_spread", F.lit(0).cast("long")), ["_found", "_spread"], "left"))
+    # Texts without personal data find no partner; the second key, their own hash, spreads them over all tasks.
+    changes = written(changes.withColumn("_spread", F.xxhash64("_found")), "changes")
+    spread = F.when(F.size("_found") == 0, F.xxhash64("text")).otherwise(F.xxhash64("_found"))
+    joined = marked.withColumn("_spread", spread).join(changes, ["_found", "_spread"], "left")
     between = F.split("text", ANY, -1)
     bare = F.aggregate(between, F.lit(0), lambda n, part: n + F.regexp_count(part, F.col("_bare")))
     named = F.when(F.col("_bare").isNull(), between).otherwise(F.transform(between, _with_names))
@@ -132,7 +148,7 @@ def _card_digits(mention: Column) -> Column:
 
 def _kind(mention: Column) -> Column:
     """What a mention is; null if its check digit shows that it is nothing personal."""
-    kind = F.when(mention.contains("@"), "email")
+    kind = F.when(mention.rlike(rf"^(?:{PATTERNS['email']})$"), "email")
     kind = kind.when(mention.rlike(rf"^(?:{_GIVEN})$"), "given").when(mention.rlike(rf"^{_NAME}$"), "surname")
     kind = kind.when(mention.rlike(rf"^{PATTERNS['ip']}$"), "ip").when(mention.rlike(rf"^(?:{PATTERNS['ssn']})$"), "ssn")
     kind = kind.when(mention.rlike(rf"^(?:{PATTERNS['phone']})$"), "phone")
@@ -145,7 +161,7 @@ def _value(mention: Column, kind: Column) -> Column:
     number = F.when(kind == "phone", F.right(_digits(mention), F.lit(10)))
     number = number.when(kind == "card", _card_digits(mention)).otherwise(_digits(mention))
     return (F.when(kind.isin("phone", "card", "ssn"), number).when(kind.isin("email", "secret"), F.lower(mention))
-            .otherwise(mention))
+            .otherwise(F.initcap(mention)))
 
 
 def _distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -179,11 +195,10 @@ def _surrogate(key: str) -> Column:
     email = F.concat(F.translate(F.substring(noise, 1, 10), "0123456789", "ghijklmnop"), F.lit("@"),
                      F.translate(F.substring(noise, 11, 6), "0123456789", "qrstuvwxyz"), F.lit(".example.org"))
     names = {}
-    for group in GIVEN_NAMES.values():  # the key turns each list by some places, so different names stay different
-        turn = F.conv(F.substring(F.sha2(F.lit(key + group[0]), 256), 1, 8), 16, 10).cast("long") % (len(group) - 1) + 1
-        for at, name in enumerate(group):
-            names[name] = F.element_at(F.array(*map(F.lit, group)), ((F.lit(at) + turn) % len(group) + 1).cast("int"))
-    given = F.element_at(F.create_map(*(part for name, new in names.items() for part in (F.lit(name), new))), value)
+    for group in GIVEN_NAMES.values():  # the key orders each list, and a name's surrogate is the next one
+        order = sorted(group, key=lambda name: hashlib.sha256(f"{key}|{name}".encode()).digest())
+        names |= dict(zip(order, order[1:] + order[:1]))
+    given = F.element_at(F.create_map(*(F.lit(part) for pair in names.items() for part in pair)), value)
 
     def surname(script: str) -> Column:
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
@@ -196,7 +211,7 @@ def _surrogate(key: str) -> Column:
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "given", given)
             .when(kind == "card", F.concat(card, check[0])).when(kind.isin("phone", "ssn"), F.substring(digits, F.lit(1), F.length(value)))
             .when(kind == "surname", F.when(value.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(surname("Latin")))
-            .otherwise(F.substring(F.concat(noise, F.sha2(noise, 256)), F.lit(1), F.length(value))))
+            .otherwise(F.substring(F.repeat(F.concat(noise, F.sha2(noise, 256)), F.ceil(F.length(value) / 128).cast("int")), F.lit(1), F.length(value))))
 
 
 def _formatted(mention: Column, kind: Column, surrogate: Column) -> Column:

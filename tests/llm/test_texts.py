@@ -224,3 +224,37 @@ def test_different_values_get_different_surrogates(spark):
     lambda docs: surrogates.replace_personal_data(docs, "k")])
 def test_empty_tables(spark, run):
     assert run(table(spark, [])).count() == 0
+
+
+def test_secrets_are_replaced_whole(spark):
+    # Made-up secrets of many lengths and signs.
+    rng = random.Random(1)
+    made_up = ["".join(rng.choices("abcXYZ0189._/+-=$%", k=n - 2)) + "7z" for n in (8, 12, 16, 40, 128, 129, 300, 500)]
+    made_up += ["hunter2secret", "correct.horse.battery.staple", "a@b.example.com/x"]
+    rows = [(i, form.format(value)) for i, (form, value) in enumerate(itertools.product(["password: {} end", 'token="{}"'], made_up))]
+    rows.append((99, "The password: required. My secret: nothing, really."))
+    for row in surrogates.replace_personal_data(table(spark, rows), "k").collect():
+        before = dict(rows)[row.doc_id]
+        if row.doc_id == 99:
+            assert row.text == before and row.replaced == 0
+        else:
+            value = made_up[row.doc_id % len(made_up)]
+            assert row.replaced == 1 and len(row.text) == len(before) and value[-8:] not in row.text and value[:8] not in row.text
+
+
+def test_names_beyond_the_lists_and_in_capitals(spark):
+    # Invented people and numbers.
+    rows = [(1, "My name is Priya Sharma. Sharma called 555 123 4567."), (2, "MARIA LOPEZ and Maria Lopez"), (3, "Dr May came in May."),
+            (4, "We met in May, dear friends.")]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(table(spark, rows), "k").collect()}
+    assert not any(name in got[1].text for name in ("Priya", "Sharma", "555")) and got[1].replaced == 4
+    capitals, plain = got[2].text.split(" and ")
+    assert capitals == plain.upper() and "Lopez" not in plain and "Maria" not in plain
+    assert got[3].text.endswith(" came in May.") and not got[3].text.startswith("Dr May") and got[4].text == rows[3][1]
+
+
+def test_very_long_texts_end_no_task(spark):
+    # Made-up texts that make matchers go back and forth.
+    rows = [(1, "x@" + "a." * 40_000), (2, "token=" + "k9" * 100_000), (3, "1 " * 100_000), (4, "A-" * 50_000 + "@"), (5, "Mr " + "Ab-" * 50_000)]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(table(spark, rows), "k").collect()}
+    assert len(got) == 5 and "k9k9k9" not in got[2].text and len(got[2].text) == len(rows[1][1])
