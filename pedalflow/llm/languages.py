@@ -34,8 +34,11 @@ def _letters(text: str) -> str:
 def fit_dictionaries(documents: DataFrame) -> dict[str, bytes]:
     """Sample text of each ``lang`` of ``documents (text, lang)``; rows without text or lang are left out, copies count once."""
     order = Window.partitionBy("lang").orderBy("_hash", "text")
+    # Each language is thinned out in cells first, so that one task gets a bounded number of its texts.
+    cells = Window.partitionBy("lang", F.pmod("_hash", F.lit(16))).orderBy("_hash", "text")
     sample = (documents.where("text is not null and lang is not null")
               .select("lang", F.xxhash64("text").alias("_hash"), F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
+              .withColumn("_n", F.row_number().over(cells)).where(F.col("_n") <= SAMPLE_TEXTS)
               .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE_TEXTS).orderBy("lang", "_n"))
     texts: dict[str, list[str]] = {}
     for row in sample.collect():
@@ -70,7 +73,9 @@ def _compressor(data: bytes) -> zstandard.ZstdCompressor:
 
 
 def _best(text: str | None, compressors: Mapping[str, zstandard.ZstdCompressor]) -> tuple[str, float, bool]:
-    data = _letters(text).encode("utf-8", "ignore") if text is not None else b""
+    letters = _letters(text) if text is not None else ""
+    # Signs such as a half pass as parts of words, but are no letters.
+    data = letters.encode("utf-8", "ignore") if any(map(str.isalpha, letters)) else b""
     if not data or not compressors:
         return UNKNOWN, 0.0, True
     pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]

@@ -137,7 +137,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     dictionaries = languages.fit_dictionaries(known)
     assert sorted(dictionaries) == sorted(syllables)
     asked = [(lang, text(lang, n)) for lang in syllables for n in (5, 50, 5_000)]
-    asked += [("und", None), ("und", ""), ("und", "12 $$ 34")]
+    asked += [("und", None), ("und", ""), ("und", "12 $$ 34"), ("und", "½ ²")]
     found = spark.createDataFrame(asked, "truth string, text string").select(
         "truth", languages.identify(F.col("text"), dictionaries).alias("l")).collect()
     assert all(r.truth == r.l.lang and 0 <= r.l.score <= 1 and r.l.rejected == (r.truth == "und") for r in found)
