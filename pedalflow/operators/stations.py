@@ -140,12 +140,12 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
 EARTH_RADIUS_KM = 6371.0088
 
 
-def great_circle_km(lat1, lng1, lat2, lng2):
+def great_circle_km(lat1, lng1, lat2, lng2, radius: float = EARTH_RADIUS_KM):
     """Haversine distance in kilometres between two positions given in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = F.radians(lat2 - lat1), F.radians(lng2 - lng1)
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+    return F.lit(2 * radius) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
 def speed_outliers(trips: DataFrame, max_kmh: float = 40.0) -> DataFrame:

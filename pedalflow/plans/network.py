@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import fleet, graph, stations
+from ..operators import fleet, graph, learning, names, recovery, standing, stations
 from ..session import fresh_dir
 from ..sources.tables import save_and_reload
-from .quality import clean_trips_frame
+from .quality import clean_trips_frame, raw_trips
 
 
 def station_departures(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,3 +83,21 @@ def station_stock_need(spark: SparkSession, tables: str) -> DataFrame:
 def fleet_peak_use(spark: SparkSession, tables: str) -> DataFrame:
     """The most bikes in use at one moment, per bike type and hour."""
     return fleet.fleet_peak_use(save_and_reload(current_trips(spark, tables), fresh_dir(spark, "current_trips")))
+
+
+def bike_standing_times(spark: SparkSession, tables: str) -> DataFrame:
+    """How long each parked bike stands at its station until a rider takes it."""
+    return standing.bike_standing_times(save_and_reload(current_trips(spark, tables), fresh_dir(spark, "current_trips")))
+
+
+def recovered_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips that become clean once ends away from a station have the nearest one within a kilometre."""
+    clean = clean_trips_frame(spark, tables)
+    known = learning.station_centres(clean).join(stations.station_directory(clean).select("station_id", "name"), "station_id")
+    return recovery.recovered_trips(raw_trips(spark, tables), save_and_reload(known, fresh_dir(spark, "stations")))
+
+
+def station_name_typos(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of station names in the raw trips that are one or two typing errors apart."""
+    uses = names.name_uses(raw_trips(spark, tables))
+    return names.station_name_typos(save_and_reload(uses, fresh_dir(spark, "name_uses")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import enrich, profile, reports
+from ..operators import enrich, profile, reports, summaries, temperatures
 from ..session import fresh_dir
 from ..sources.tables import save_and_reload
 from .quality import clean_trips_frame, clean_weather_frame
@@ -157,3 +157,27 @@ def duration_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
 def station_heavy_hitters_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Start stations holding at least 1 % of clean trips."""
     return profile.heavy_hitters(clean_trips_frame(spark, tables), "start_station_id")
+
+
+def _hourly(spark: SparkSession, tables: str, city: str = "nyc") -> DataFrame:
+    """One mean clean reading ``(hour, temp)`` for each hour of a city."""
+    hourly = enrich.weather_one_per_hour(clean_weather_frame(spark, tables))
+    return hourly.where(hourly["name"] == city).select("hour", "temp")
+
+
+def trips_with_last_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """All clean trips with the last known temperature where their own hour has no reading."""
+    return temperatures.trips_with_last_weather(clean_trips_frame(spark, tables), _hourly(spark, tables))
+
+
+def trip_mean_temperature(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean temperature over the whole of each clean trip."""
+    return temperatures.trip_mean_temperature(clean_trips_frame(spark, tables), _hourly(spark, tables))
+
+
+def trip_figures_by_range(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct rides and duration percentiles of the 1, 7 and 28 days up to every date, from stored daily summaries."""
+    path = fresh_dir(spark, "daily_summaries")
+    summaries.add_days(clean_trips_frame(spark, tables), path)
+    stored = spark.read.parquet(path)
+    return summaries.figures_by_range(stored, summaries.ranges_ending_daily(stored))
