@@ -57,10 +57,13 @@ def in_blocks(rows: DataFrame, keys: list[str], member: str, block_rows: int) ->
     its members meet in a group, and no group grows with the key. Adds
     ``group_id``, ``block`` (the member's own) and ``block_pair`` (true where
     the group holds two blocks). Keys with one member are left out.
+
+    The sizes are written first. Joined right after their count, they would
+    tie all rows of a key to one task, which Spark can't split.
     """
     sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / block_rows).cast("int")
-    dealt = (rows.join(sizes.select(*keys, blocks.alias("_blocks")), keys)
+    dealt = (rows.join(written(sizes.select(*keys, blocks.alias("_blocks")), "sizes"), keys)
              .withColumn("block", F.pmod(F.xxhash64(member), "_blocks").cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
     pair = [F.least("block", "_other"), F.greatest("block", "_other")]

@@ -62,8 +62,9 @@ def near_duplicate_texts(documents: DataFrame, words: int = 5, percent: int = 85
     listed = written(_lists(classes, percent / 100), "lists")
     texts = documents.select("doc_id", "text")
 
-    central = (listed.groupBy("value").agg(F.max(F.struct("centrality", "class_id")).alias("c"))
-               .select("value", F.col("c.class_id").alias("centre")))
+    # Written before they are joined, so that Spark can split the rows of a frequent value or a large star.
+    central = written(listed.groupBy("value").agg(F.max(F.struct("centrality", "class_id")).alias("c"))
+                      .select("value", F.col("c.class_id").alias("centre")), "centres")
     around = written(listed.join(central, "value").select("class_id", "centre").distinct(), "around")
     best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
     stars = (_with_sketches(around.where("class_id <> centre").toDF("a", "b"), classes)
@@ -75,9 +76,10 @@ def near_duplicate_texts(documents: DataFrame, words: int = 5, percent: int = 85
     parts = parts.select(F.col("node").alias("class_id"), F.col("component").alias("part"))
 
     around = around.join(parts, "class_id", "left").withColumn("part", F.coalesce("part", "class_id"))
-    loose = (around.groupBy("centre").agg(F.min("part").alias("_low"), F.max("part").alias("_high"))
-             .where("_low < _high").select("centre"))
-    blocks = in_blocks(around.join(loose, "centre"), ["centre"], "class_id", BLOCK_ROWS)
+    loose = written(around.groupBy("centre").agg(F.min("part").alias("_low"), F.max("part").alias("_high"))
+                    .where("_low < _high").select("centre"), "loose")
+    open_stars = written(around.join(loose, "centre"), "open-stars")
+    blocks = in_blocks(open_stars, ["centre"], "class_id", BLOCK_ROWS)
     blocks = (blocks.select("group_id", "class_id", "part")
               .join(classes.select("class_id", "n_shingles", "sketch"), "class_id"))
     near = for_each_group(blocks, _near_by_sketch(percent / 100), "group_id long, class_id long, part long")
@@ -124,7 +126,7 @@ def _lists(classes: DataFrame, similarity: float) -> DataFrame:
     low = least_shared(LISTED, similarity)
     values = classes.select("class_id", F.least("n_shingles", F.lit(LISTED)).alias("m"),
                             F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
-    common = values.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    common = written(values.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1"), "common-values")
     own = (values.join(common, "value").groupBy("class_id", "m")
            .agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("shared"),
                 F.sum(F.log2("classes")).alias("centrality")))
