@@ -14,7 +14,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C13)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C13, -1, 1 << 64))
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Bytes of text hashed at once; a longer text is hashed alone.
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:

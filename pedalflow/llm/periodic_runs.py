@@ -8,9 +8,10 @@ words one period later, so only those are looked up, by hashes of S words from e
 place on. Where such cells end, the longest common stretches in both directions
 give the run's exact bounds.
 
-Texts of more than ``TILE`` words are cut into overlapping tiles, longer ones for
-longer periods, which are spread over all tasks. What each tile finds of a run is
-put together by document and period.
+Texts are searched and shortened where they are read, unless they have more than
+``TILE`` words. Those are cut into overlapping tiles, longer ones for longer
+periods, which are spread over all tasks. What each tile finds of a run is put
+together by document and period.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from .shared import written
 MIN_WORDS, MIN_PERIODS = 6, 4
 #: Words of the tiles for short periods; a longer text is cut into several.
 TILE = 1 << 16
-#: Words of short texts that are searched together.
-_CHUNK = 1 << 18
+#: Words of short texts that are searched together, and rows that are held as text at once.
+_CHUNK, _ROWS = 1 << 17, 500
 #: A tile is at least so many times as long as the octave's first period.
 _ROOM = 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -108,27 +109,46 @@ def _tiles(words: int, length: int) -> Iterator[tuple[int, int, tuple[int, int]]
     yield 0, words, (low, 1 << 62)
 
 
-def _search_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches in texts that need no tiles, many texts at once."""
-    for batch in batches:
-        held, rows, size = [], [], 0
-        for row, words in enumerate(word_hashes(batch["text"].to_pylist(), fold=False)):
+def _collapse_texts(texts: pa.Array) -> pa.Array:
+    """The ``runs`` of each text that needs no tiles and the text without their repeats; null if it has no runs."""
+    found, lengths = [], []
+    for at in range(0, len(texts), _ROWS):
+        held, size = [], 0
+        part = texts.slice(at, _ROWS).to_pylist()
+        for row, words in enumerate(word_hashes(part, fold=False)):
             held.append(words)
-            rows.append(row)
             size += len(words) + 1
-            if size > _CHUNK or row == len(batch) - 1:
-                yield _found_in(held, batch.take(pa.array(rows)))
-                held, rows, size = [], [], 0
-
-
-def _found_in(texts: list[np.ndarray], rows: pa.RecordBatch) -> pa.RecordBatch:
+            if size > _CHUNK or row == len(part) - 1:
+                first = row + 1 - len(held)
+                for text, runs in zip(part[first:row + 1], _runs_of(held)):
+                    lengths.append(len(runs[0]))
+                    found.append((_collapsed(text, *runs) if len(runs[0]) else None, *runs))
+                held, size = [], 0
+    new = pa.array([text for text, *_ in found], pa.string())
+    ends = pa.array(np.cumsum([0, *lengths]), pa.int32())
+    start, length, period = (np.concatenate([np.zeros(0, np.int64), *(runs[i] for runs in found)]) for i in (1, 2, 3))
+    runs = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([start, length, period], ["start", "length", "period"]))
+    return pa.StructArray.from_arrays([new, runs], ["text", "runs"], mask=pa.array(np.array(lengths, np.int64) == 0))
+
+
+def _runs_of(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(start, length, period)`` of the runs of each text, by start and then period."""
     # A word of its own after each text keeps runs from going on in the next.
     ends = mix(np.arange(1, len(texts) + 1, dtype=np.uint64) * _FACTOR)
     joined = np.concatenate([part for text, end in zip(texts, ends) for part in (text, [end])]).astype(np.uint64)
-    starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
     period, first, last = equal_stretches(joined, max(map(len, texts)))
-    row = np.searchsorted(starts, first, side="right") - 1
-    return _fragments(rows.take(pa.array(row)), period, first - starts[row], last - starts[row])
+    length = last - first + period
+    order = np.lexsort((period, length, first))
+    period, first, length = period[order], first[order], length[order]
+    smallest = np.ones(len(period), dtype=bool)
+    smallest[1:] = (first[1:] != first[:-1]) | (length[1:] != length[:-1])
+    period, first, length = period[smallest], first[smallest], length[smallest]
+    order = np.lexsort((period, first))
+    period, first, length = period[order], first[order], length[order]
+    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    cuts = np.searchsorted(first, starts)
+    for start, a, b in zip(starts, cuts, cuts[1:]):
+        yield first[a:b] - start, length[a:b], period[a:b]
 
 
 def _fragments(rows: pa.RecordBatch, period: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
@@ -154,26 +174,21 @@ def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _fragments(tile.take(pa.array(np.zeros(len(period), np.int64))), period, first + start, last + start)
 
 
-def find_runs(documents: DataFrame, tile: int = TILE) -> DataFrame:
+def _runs_by_tiles(documents: DataFrame, tile: int) -> DataFrame:
     """``(doc_id, _text, runs)`` of each text of ``documents (doc_id, text)`` that has runs.
 
     ``_text`` is a hash of the text, so rows with one doc_id and different texts
     stay apart. ``runs`` holds ``start``, ``length`` and ``period`` in words,
-    ordered by start and then period. Texts of more than ``tile`` words are cut
-    into tiles, which changes nothing in the result.
+    ordered by start and then period.
     """
     key = _KEY.format(id=documents.schema["doc_id"].dataType.simpleString())
-    texts = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("_text"), "text")
-    # A text has at most half as many words as characters.
-    fragments = f"{key}, period long, first long, last long"
-    short = texts.where(F.length("text") < 2 * tile).mapInArrow(_search_texts, fragments)
-    tiles = texts.where(F.length("text") >= 2 * tile).mapInArrow(
-        partial(_cut_into_tiles, tile), f"{key}, first long, total long, low long, high long, words binary")
-    long = tiles.repartition("doc_id", "first", "low").mapInArrow(_search_tiles, fragments)
+    texts = documents.select("doc_id", F.xxhash64("text").alias("_text"), "text")
+    tiles = texts.mapInArrow(partial(_cut_into_tiles, tile), f"{key}, first long, total long, low long, high long, words binary")
+    pieces = tiles.repartition("doc_id", "first", "low").mapInArrow(_search_tiles, f"{key}, period long, first long, last long")
 
     order = Window.partitionBy("doc_id", "_text", "period").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = short.unionByName(long).withColumn("_new", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
+    pieces = pieces.withColumn("_new", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
     pieces = pieces.withColumn("_piece", F.sum("_new").over(order))
     whole = pieces.groupBy("doc_id", "_text", "period", "_piece").agg(F.min("first").alias("start"), F.max("last").alias("last"))
     whole = whole.withColumn("length", F.col("last") - F.col("start") + F.col("period"))
@@ -190,21 +205,31 @@ def collapse_runs(documents: DataFrame, tile: int = TILE) -> DataFrame:
     text gets single spaces between its words. A null text stays null and an
     empty one empty, both without runs. Rows without a doc_id and repeated rows
     are treated like any other. Words are equal if all their characters are.
+    Texts of more than ``tile`` words are cut into tiles, which changes nothing in the result.
     """
     columns = [c for c in documents.columns if c != "runs"]
-    keyed = documents.select(*columns, F.xxhash64("text").alias("_text"))
-    found = written(find_runs(documents, tile), "runs").withColumnsRenamed({"doc_id": "_id", "_text": "_hash"})
-    same = keyed["doc_id"].eqNullSafe(found["_id"]) & (keyed["_text"] == found["_hash"])
-    marked = keyed.join(found, same, "left").drop("_id", "_hash", "_text")
+    # A text has at most half as many words as characters.
+    tiled = F.coalesce(F.length("text") >= 2 * tile, F.lit(False))
+
+    @F.arrow_udf(f"text string, runs {_RUNS}")
+    def collapse_here(text: pa.Array) -> pa.Array:
+        return _collapse_texts(text)
 
     @F.pandas_udf("string")
     def collapse(text: pd.Series, start: pd.Series, length: pd.Series, period: pd.Series) -> pd.Series:
         return pd.Series([_collapsed(*row) for row in zip(text, start, length, period)], dtype=object)
 
+    short = documents.where(~tiled).select(*columns, collapse_here("text").alias("_new"))
+    short = short.select(*columns, F.col("_new.text").alias("_cut"), F.col("_new.runs").alias("runs"))
+
+    long = documents.where(tiled).select(*columns, F.xxhash64("text").alias("_text"))
+    found = written(_runs_by_tiles(long.select("doc_id", "text"), tile), "runs").withColumnsRenamed({"doc_id": "_id", "_text": "_hash"})
+    same = long["doc_id"].eqNullSafe(found["_id"]) & (long["_text"] == found["_hash"])
+    long = long.join(found, same, "left")
     # Only texts with runs go to Python.
-    repeats = F.col("runs").isNotNull()
-    marked = marked.withColumn("_cut", collapse(F.when(repeats, F.col("text")), "runs.start", "runs.length", "runs.period"))
-    text = F.when(repeats, F.col("_cut")).otherwise(F.trim(F.regexp_replace("text", _WHITE, " ")))
+    cut = collapse(F.when(F.col("runs").isNotNull(), F.col("text")), "runs.start", "runs.length", "runs.period")
+    marked = short.union(long.select(*columns, cut.alias("_cut"), "runs"))
+    text = F.when(F.col("runs").isNotNull(), F.col("_cut")).otherwise(F.trim(F.regexp_replace("text", _WHITE, " ")))
     return marked.select(*(text.alias(c) if c == "text" else F.col(c) for c in columns), F.coalesce("runs", F.array().cast(_RUNS)).alias("runs"))
 
 

@@ -60,6 +60,17 @@ def test_odd_rows(spark):
     assert collapse_runs(table(spark, rows).limit(0)).count() == 0
 
 
+def test_short_texts_stay_where_they_are_read(spark):
+    rows = [(i, f"word{i} " + "go on " * (i % 9)) for i in range(60)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = collapse_runs(table(spark, rows)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [(r.doc_id, r.text) for r in got] == [(i, collapsed(text.split(), all_runs(text.split()))) for i, text in rows]
+
+
 def test_a_very_long_text_takes_little_time():
     words = np.random.default_rng(3).integers(0, 1 << 62, 300_000).astype(np.uint64)
     words[100_000:] = np.tile(words[:50_000], 4)
