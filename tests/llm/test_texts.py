@@ -258,3 +258,15 @@ def test_very_long_texts_end_no_task(spark):
     rows = [(1, "x@" + "a." * 40_000), (2, "token=" + "k9" * 100_000), (3, "1 " * 100_000), (4, "A-" * 50_000 + "@"), (5, "Mr " + "Ab-" * 50_000)]
     got = {r.doc_id: r for r in surrogates.replace_personal_data(table(spark, rows), "k").collect()}
     assert len(got) == 5 and "k9k9k9" not in got[2].text and len(got[2].text) == len(rows[1][1])
+
+
+def test_texts_without_personal_data_stay_where_they_are_read(spark):
+    rows = [(i, f"plain words {'abcdefgh'[i % 8] * (i + 1)}") for i in range(60)] + [(60, "Invented: write to someone@example.com")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = surrogates.replace_personal_data(table(spark, rows), "k").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [(r.doc_id, r.text) for r in got if r.doc_id < 60] == rows[:60]
+    assert [r.replaced for r in got if r.doc_id == 60] == [1]
