@@ -61,7 +61,7 @@ def test_odd_rows(spark):
 
 
 def test_short_texts_stay_where_they_are_read(spark):
-    rows = [(i, f"word{i} " + "go on " * (i % 9)) for i in range(60)]
+    rows = [(60 - i, f"word{i} " + "go on " * (i % 9)) for i in range(60)]
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
