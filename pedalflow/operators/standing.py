Standing bikes: number trip ends once and pair them in one pass

Symptom: bike_standing_times shuffled about ten times its input, because trip ends and starts were shuffled three times and counted per station and hour, where most hours hold one or two events.
Evidence: over 2.6 million trips (0.08 GB) it wrote 782 MB and read 887 MB of shuffle data; the hourly counts alone had 2.7 million rows for 4.5 million events.
Fix: the counts and the numbering now share one shuffle of the events, running counts are kept per day, and arrivals meet their starts in one window over equal numbers instead of a join of two separately numbered copies.
Effect: at 1 GB of input CPU 1788 -> 1054 s, shuffle 6.79 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.25 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 805 -> 537 MB; at 6 GB of input CPU 8133 -> 5105 s, shuffle 37.67 -> 26.55 GB, spill 0.00 -> 0.00 GB, read 12.37 -> 7.49 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 684 -> 638 MB; with hot keys, at 1 GB of input CPU 1693 -> 1115 s, shuffle 6.58 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.24 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 789 -> 537 MB.

@@ -3,15 +3,15 @@
 Each station and bike type has a queue: the end of a trip adds a bike, the
 start of a trip takes the one that has stood longest. The k-th start that
 finds a bike takes the k-th bike that arrived, so no queue has to be played
-through: arrivals and starts are numbered, and equal numbers are joined.
+through: arrivals and starts are numbered, and equal numbers belong together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import hour_start, micros_between
+from ..functions.timefmt import calendar_date, micros_between
 
 QUEUE = ["station_id", "bike_type"]
 
@@ -22,42 +22,45 @@ def bike_standing_times(trips: DataFrame) -> DataFrame:
     Starts that find no bike change nothing: with ``balance`` as arrivals less
     starts so far, those are the starts at which the balance reaches a new low
     below zero. At the same moment ends come before starts. Running counts are
-    taken within an hour and then over hours, so that a busy station's events
+    taken within a day and then over days, so that a busy station's events
     spread over many tasks. Bikes that nobody takes have NULL in ``left_at``.
+    Ends and starts without a time count as the first of their queue and are not listed.
     """
     end = F.struct(F.col("end_station_id").alias("station_id"), F.col("rideable_type").alias("bike_type"),
                    F.col("ended_at").alias("at"), F.lit(0).alias("start"))
     start = F.struct(F.col("start_station_id").alias("station_id"), F.col("rideable_type").alias("bike_type"),
                      F.col("started_at").alias("at"), F.lit(1).alias("start"))
-    events = trips.select(F.inline(F.array(end, start))).withColumn("hour", hour_start("at"))
-
-    inside = Window.partitionBy(*QUEUE, "hour")
-    events = (events.withColumn("n", F.row_number().over(inside.orderBy("at", "start")))
-              .withColumn("starts", F.sum("start").over(inside.orderBy("n")))
-              .withColumn("balance", F.col("n") - 2 * F.col("starts"))
-              .withColumn("low", F.min("balance").over(inside.orderBy("n")))
-              .withColumn("previous_low", F.lag("low", 1, 0).over(inside.orderBy("n"))))
-
-    hours = events.groupBy(*QUEUE, "hour").agg(F.count(F.lit(1)).alias("events"), F.sum("start").alias("hour_starts"),
-                                               F.min("low").alias("hour_low"))
-    earlier = Window.partitionBy(*QUEUE).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    # Both uses of the events need the same rows, without NULL in a key, for Spark to shuffle them only once.
+    first_day = F.lit("0001-01-01").cast("date")
+    events = (trips.select(F.inline(F.array(end, start))).where("station_id is not null and bike_type is not null")
+              .withColumn("day", F.coalesce(calendar_date("at"), first_day)))
+
+    inside = Window.partitionBy(*QUEUE, "day").orderBy("at", "start")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     none = F.lit(0).cast("bigint")
-    hours = (hours.withColumn("starts_before", F.coalesce(F.sum("hour_starts").over(earlier), none))
-             .withColumn("ends_before", F.coalesce(F.sum(F.col("events") - F.col("hour_starts")).over(earlier), none))
-             .withColumn("balance_before", F.col("ends_before") - F.col("starts_before"))
-             .withColumn("low_before", F.least(none, F.min(F.col("balance_before") + F.col("hour_low")).over(earlier)))
-             .select(*QUEUE, "hour", "starts_before", "ends_before", "balance_before", "low_before"))
+    events = (events.withColumns({"starts": F.sum("start").over(so_far), "ends": F.sum(1 - F.col("start")).over(so_far)})
+              .withColumn("balance", F.col("ends") - F.col("starts")))
+
+    days = events.groupBy(*QUEUE, "day").agg(F.max("starts").alias("day_starts"), F.max("ends").alias("day_ends"),
+                                             F.min("balance").alias("day_low"))
+    earlier = Window.partitionBy(*QUEUE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (days.withColumn("starts_before", F.coalesce(F.sum("day_starts").over(earlier), none))
+            .withColumn("ends_before", F.coalesce(F.sum("day_ends").over(earlier), none))
+            .withColumn("balance_before", F.col("ends_before") - F.col("starts_before"))
+            .withColumn("low_before", F.least(none, F.min(F.col("balance_before") + F.col("day_low")).over(earlier)))
+            .select(*QUEUE, "day", "starts_before", "ends_before", "balance_before", "low_before"))
 
     # A start that sets a new low found no bike; the depth of the low is the number of such starts.
-    def lowest(column: str) -> Column:
-        return F.least("low_before", F.col("balance_before") + F.col(column))
-
-    numbered = (events.join(hours, [*QUEUE, "hour"])
-                .select(*QUEUE, "at", "start", (lowest("low") < lowest("previous_low")).alias("no_bike"),
-                        (F.col("ends_before") + F.col("n") - F.col("starts")).alias("arrival"),
-                        (F.col("starts_before") + F.col("starts") + lowest("low")).alias("departure")))
-    arrived = numbered.where("start = 0").select(*QUEUE, F.col("arrival").alias("k"), F.col("at").alias("arrived_at"))
-    left = (numbered.where("start = 1 and not no_bike")
-            .select(*QUEUE, F.col("departure").alias("k"), F.col("at").alias("left_at")))
-    return (arrived.join(left, [*QUEUE, "k"], "left")
-            .select(*QUEUE, "arrived_at", "left_at", (micros_between("arrived_at", "left_at") / 1_000_000).alias("seconds")))
+    day_low = F.min("balance").over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    balance = F.col("balance_before") + F.col("balance")
+    previous_low = F.least("low_before", F.col("balance_before") + F.col("day_low"))
+    arrival = F.col("ends_before") + F.col("ends")
+    departure = F.col("starts_before") + F.col("starts") + previous_low
+    numbered = (events.withColumn("day_low", day_low).join(days, [*QUEUE, "day"])
+                .where(F.col("at").isNotNull() & ((F.col("start") == 0) | (balance >= previous_low)))
+                .select(*QUEUE, "at", "start", F.when(F.col("start") == 0, arrival).otherwise(departure).alias("k")))
+    # After an arrival comes the start with its number, if there is one.
+    left_at = F.lead("at").over(Window.partitionBy(*QUEUE, "k").orderBy("start"))
+    return (numbered.withColumn("left_at", left_at).where("start = 0")
+            .select(*QUEUE, F.col("at").alias("arrived_at"), "left_at",
+                    (micros_between("at", "left_at") / 1_000_000).alias("seconds")))

@@ -81,22 +81,47 @@ def test_no_weather_at_all(spark, rides):
     assert temperatures.trip_mean_temperature(rides, none).where("covered_seconds = 0 and mean_temp is null").count() == rides.count()
 
 
-def test_standing_times_equal_queues_played_through(rides):
+def queues_played_through(rides):
+    """Every known trip end with the start that took its bike; ends and starts at unknown times come first."""
     events = []
     for r in rides.collect():
-        events.append((r.ended_at, 0, r.end_station_id, r.rideable_type))
-        events.append((r.started_at, 1, r.start_station_id, r.rideable_type))
-    queues, expected = defaultdict(deque), []
-    for at, start, station, bike in sorted(events):
+        events.append((r.ended_at or dt.datetime.min, 0, r.end_station_id, r.rideable_type))
+        events.append((r.started_at or dt.datetime.min, 1, r.start_station_id, r.rideable_type))
+    queues, played = defaultdict(deque), []
+    for at, start, station, bike in sorted(e for e in events if None not in e):
         queue = queues[station, bike]
         if not start:
             queue.append(at)
         elif queue:
             arrived = queue.popleft()
-            expected.append((station, bike, arrived, at, (at - arrived).total_seconds()))
-    expected += [(*key, at, None, None) for key, queue in queues.items() for at in queue]
-    order = lambda r: tuple(str(x) for x in r)
-    assert sorted((tuple(r) for r in standing.bike_standing_times(rides).collect()), key=order) == sorted(expected, key=order)
+            played.append((station, bike, arrived, at, (at - arrived).total_seconds()))
+    played += [(*key, at, None, None) for key, queue in queues.items() for at in queue]
+    return sorted((p for p in played if p[2] != dt.datetime.min), key=str)
+
+
+def test_standing_times_equal_queues_played_through(rides):
+    assert sorted((tuple(r) for r in standing.bike_standing_times(rides).collect()), key=str) == queues_played_through(rides)
+
+
+def test_standing_times_with_missing_values_and_repeated_trips(spark):
+    rng = random.Random(15)
+    rows = []
+    for i in range(400):
+        start = FIRST + dt.timedelta(minutes=10 * rng.randrange(700))
+        row = trip(i, start, start + dt.timedelta(minutes=rng.choice([-10, 0, 10, 3000])), rng.choice("AB"), rng.choice("AAB"))
+        rows.append(tuple(None if rng.random() < 0.05 else value for value in row))
+    gaps = spark.createDataFrame(rows + rows[:50], TRIP_SCHEMA)
+    assert sorted((tuple(r) for r in standing.bike_standing_times(gaps).collect()), key=str) == queues_played_through(gaps)
+    assert standing.bike_standing_times(gaps.limit(0)).count() == 0
+
+
+def test_standing_times_shuffle_trip_ends_once(spark, rides):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan does not show what is reused
+    try:
+        plan = standing.bike_standing_times(rides)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Generate inline") == 1 and plan.count("ReusedExchange") == 1
 
 
 def kilometres(a, b):
